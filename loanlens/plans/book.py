@@ -12,14 +12,31 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.operators import staging, warehouse
+from loanlens.functions import vocab
+from loanlens.operators import ecl, risk, staging, warehouse
+from loanlens.session import checkpoint_dir
 from loanlens.sources import landing
 
 
 class LoanBook:
-    def __init__(self, spark: SparkSession, root: str):
+    """Tables of one landing folder.
+
+    With ``materialize=True`` (the default) the payment fact and the PD term
+    structure, which many marts share, are written once to the session's
+    checkpoint folder.  That cuts their lineage, keeps their partitioning by
+    ``loan_id`` for the windows that follow, and survives lost executors.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, materialize: bool = True):
         self.spark = spark
         self.root = root
+        self.materialize = materialize
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     # ------------------------------------------------------------ raw inputs
     @cached_property
@@ -86,7 +103,7 @@ class LoanBook:
 
     @cached_property
     def payments(self) -> DataFrame:
-        return warehouse.payment_rows(self.panel, self.loans)
+        return self._shared(warehouse.payment_rows(self.panel, self.loans))
 
     @cached_property
     def fct_payment(self) -> DataFrame:
@@ -111,3 +128,77 @@ class LoanBook:
     @cached_property
     def fct_loan_lifecycle(self) -> DataFrame:
         return warehouse.fct_loan_lifecycle(self.loans, self.payments)
+
+    # ------------------------------------------------------------------ risk
+    def roll_rate_observations(self, period_months: int = 1) -> DataFrame:
+        return risk.roll_rate_observations(self.payments, period_months)
+
+    def roll_rate_matrix(self, period_months: int = 1) -> DataFrame:
+        return risk.roll_rate_matrix(self.roll_rate_observations(period_months))
+
+    def vintage_cohorts(self, granularity: str = "quarter") -> DataFrame:
+        return risk.vintage_cohorts(self.loans, self.fct_loan_lifecycle, granularity)
+
+    def vintage_curve(self, granularity: str = "quarter", max_mob: int = vocab.VINTAGE_MAX_MOB) -> DataFrame:
+        return risk.vintage_curve(self.loans, self.fct_loan_lifecycle, granularity, max_mob)
+
+    def cohort_payment_spine(self, granularity: str = "quarter") -> DataFrame:
+        return risk.cohort_payment_spine(self.payments, granularity)
+
+    def prepayment_speed(self, granularity: str = "quarter") -> DataFrame:
+        return risk.prepayment_speed(self.cohort_payment_spine(granularity))
+
+    # ------------------------------------------------------------------- ECL
+    @cached_property
+    def transition_matrix(self) -> DataFrame:
+        return ecl.transition_matrix(self.roll_rate_observations(1))
+
+    @cached_property
+    def markov_pd(self) -> DataFrame:
+        return ecl.markov_pd(self.transition_matrix)
+
+    @cached_property
+    def vintage_lifetime_pd(self) -> DataFrame:
+        return ecl.vintage_lifetime_pd(self.vintage_curve("quarter"))
+
+    @cached_property
+    def pd_term_structure(self) -> DataFrame:
+        return self._shared(ecl.pd_term_structure(self.markov_pd, self.vintage_lifetime_pd))
+
+    def ifrs9_staging(
+        self, multiple: float = vocab.SICR_PD_MULTIPLE, delta: float = vocab.SICR_PD_DELTA
+    ) -> DataFrame:
+        return ecl.ifrs9_staging(
+            self.dim_loan_current_state, self.loans, self.pd_term_structure, self.watchlist, multiple, delta
+        )
+
+    @cached_property
+    def ead_by_loan(self) -> DataFrame:
+        return ecl.ead_by_loan(self.payments, self.ead_parameters)
+
+    @cached_property
+    def lgd_by_loan(self) -> DataFrame:
+        return ecl.lgd_by_loan(self.loans, self.lgd_parameters)
+
+    def ecl_component_rows(self, discounting: bool = False) -> DataFrame:
+        return ecl.ecl_component_rows(
+            self.ifrs9_staging(),
+            self.lgd_by_loan,
+            self.ead_by_loan,
+            self.fct_loan_lifecycle,
+            self.loans,
+            self.scenarios,
+            discounting,
+        )
+
+    def ecl_components(self, discounting: bool = False) -> DataFrame:
+        return self.ecl_component_rows(discounting).select(*ecl.COMPONENT_COLUMNS)
+
+    def allowance_rows(self, discounting: bool = False) -> DataFrame:
+        return ecl.allowance_rows(self.ecl_component_rows(discounting))
+
+    def ecl_allowance(self, discounting: bool = False) -> DataFrame:
+        return self.allowance_rows(discounting).select(*ecl.COMPONENT_COLUMNS)
+
+    def ecl_summary(self, discounting: bool = False) -> DataFrame:
+        return ecl.ecl_summary(self.allowance_rows(discounting))
