@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.functions import vocab
-from loanlens.operators import ecl, risk, staging, warehouse
+from loanlens.operators import backtest, ecl, risk, staging, warehouse
 from loanlens.session import checkpoint_dir
 from loanlens.sources import landing
 
@@ -202,3 +202,24 @@ class LoanBook:
 
     def ecl_summary(self, discounting: bool = False) -> DataFrame:
         return ecl.ecl_summary(self.allowance_rows(discounting))
+
+    # -------------------------------------------------------------- backtest
+    def portfolio_snapshots(self, dates=vocab.BACKTEST_DATES) -> DataFrame:
+        return backtest.portfolio_snapshots(self.payments, dates)
+
+    def modeled_ecl_backtest(self, dates=vocab.BACKTEST_DATES) -> DataFrame:
+        return backtest.modeled_ecl(
+            self.portfolio_snapshots(dates), self.pd_term_structure, self.lgd_parameters, self.ead_parameters
+        )
+
+    def realized_loss(self, dates=vocab.BACKTEST_DATES, horizon_months: int = vocab.BACKTEST_HORIZON_MONTHS) -> DataFrame:
+        return backtest.realized_loss(self.panel, dates, horizon_months)
+
+    def ecl_backtest_results(self, dates=vocab.BACKTEST_DATES) -> DataFrame:
+        return backtest.ecl_backtest(self.modeled_ecl_backtest(dates), self.realized_loss(dates))
+
+    def backtest_summary(self, dates=vocab.BACKTEST_DATES) -> DataFrame:
+        return backtest.backtest_summary(self.ecl_backtest_results(dates))
+
+    def backtest_acceptance(self, dates=vocab.BACKTEST_DATES) -> DataFrame:
+        return backtest.backtest_acceptance(self.backtest_summary(dates))

@@ -27,13 +27,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     ``root/name.parquet`` is tried first, then ``root/name``.
     """
     schema = schemas.ALL_TABLES[name]
-    last: Exception | None = None
-    for path in (table_path(root, name), f"{root.rstrip('/')}/{name}"):
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except AnalysisException as exc:
-            last = exc
-    raise last  # type: ignore[misc]
+    try:
+        return spark.read.schema(schema).parquet(table_path(root, name))
+    except AnalysisException:
+        return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}")
 
 
 def read_landing(spark: SparkSession, root: str, table: str) -> DataFrame:
