@@ -20,7 +20,7 @@ from pyspark.sql.types import DecimalType
 
 from loanlens.functions import columns as C
 from loanlens.functions import vocab
-from loanlens.operators.ecl import checked_broadcast, require_products
+from loanlens.operators.ecl import require_products
 
 SEGMENT = ["product_type", "score_band"]
 
@@ -94,13 +94,13 @@ def modeled_ecl(
     staged = snapshots.withColumn("stage", backtest_stage(F.col("delinquency_bucket"), F.col("loan_status")))
     staged = C.null_safe_join(staged, pds, SEGMENT + ["delinquency_bucket"], "left")
     staged = require_products(staged, lgd_parameters.select("product_type", "lgd_rate"), "ecl_lgd_parameters")
-    staged = staged.drop("_p_product")
     staged = require_products(staged, ead_parameters.select("product_type", "ccf_rate"), "ecl_ead_parameters")
     bal = F.col("ending_balance_amount").cast("double")
     limit = F.coalesce(F.col("credit_limit_amount").cast("double"), F.lit(0.0))
-    ead = F.when(
-        C.is_revolving("product_type"), F.greatest(F.lit(0.0), bal + F.col("ccf_rate") * (limit - bal))
-    ).otherwise(F.greatest(F.lit(0.0), bal))
+    # The conversion factor applies to cards only; it is read for every row so
+    # that a product missing from the CCF table always raises.
+    ccf = F.col("ccf_rate") * F.coalesce(C.is_revolving("product_type"), F.lit(False)).cast("double")
+    ead = F.greatest(F.lit(0.0), bal + ccf * (limit - bal))
     pd = (
         F.when(F.col("stage") == 3, F.lit(1.0))
         .when(F.col("stage") == 2, F.coalesce("_pdlt", F.lit(0.0)))

@@ -40,18 +40,20 @@ def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_PARAMETER_ROW
 
 
 def require_products(loans: DataFrame, params: DataFrame, table_name: str) -> DataFrame:
-    """Raise at run time for a loan whose product has no parameter row.
+    """Attach a product parameter table; a loan whose product has no row raises at run time.
 
-    Returns the loans joined to the parameter table; the error surfaces when
-    the result is evaluated.
+    The check sits on the parameter columns themselves, so it runs whenever
+    a parameter value is used and cannot be pruned away.
     """
-    p = params.select(F.col("product_type").alias("_p_product"), *[c for c in params.columns if c != "product_type"])
+    value_cols = [c for c in params.columns if c != "product_type"]
+    p = params.select(F.col("product_type").alias("_p_product"), *value_cols)
     joined = loans.join(checked_broadcast(p), loans["product_type"] == p["_p_product"], "left")
-    missing = F.concat(F.lit(f"product missing from {table_name}: "), F.col("product_type"))
-    return joined.withColumn(
-        "_p_product",
-        F.when(F.col("_p_product").isNull(), F.raise_error(missing)).otherwise(F.col("_p_product")),
-    )
+    missing = F.concat(F.lit(f"product missing from {table_name}: "), F.coalesce(F.col("product_type"), F.lit("NULL")))
+    for c in value_cols:
+        joined = joined.withColumn(
+            c, F.when(F.col("_p_product").isNull(), F.raise_error(missing)).otherwise(F.col(c))
+        )
+    return joined.drop("_p_product")
 
 
 # ------------------------------------------------------------------ PD model
@@ -279,14 +281,12 @@ def ead_by_loan(payments: DataFrame, ead_parameters: DataFrame) -> DataFrame:
         recoveries.alias("post_default_recoveries"),
     )
     joined = require_products(flat, ead_parameters.select("product_type", "ccf_rate"), "ecl_ead_parameters")
-    card = C.is_revolving("product_type")
+    card = F.coalesce(C.is_revolving("product_type"), F.lit(False))
     undrawn = F.when(card, F.coalesce("_limit", F.lit(0)) - F.col("latest_balance")).cast(DecimalType(12, 2))
-    exposure = F.when(
-        card,
-        F.col("latest_balance").cast("double")
-        + F.col("ccf_rate") * undrawn.cast("double")
-        - F.col("post_default_recoveries").cast("double"),
-    ).otherwise(F.col("latest_balance").cast("double") - F.col("post_default_recoveries").cast("double"))
+    converted = F.when(card, F.col("ccf_rate") * undrawn.cast("double")).otherwise(F.col("ccf_rate") * F.lit(0.0))
+    exposure = (
+        F.col("latest_balance").cast("double") + converted - F.col("post_default_recoveries").cast("double")
+    )
     return joined.select(
         "loan_id",
         "product_type",
