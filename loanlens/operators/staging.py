@@ -72,17 +72,21 @@ def stage_performance(raw: DataFrame) -> DataFrame:
 
 
 def distinct_borrowers(staged: DataFrame) -> DataFrame:
-    return staged.dropDuplicates(["borrower_id"])
+    """One row per borrower; repeated borrower rows are whole copies."""
+    return staged.distinct()
 
 
 def distinct_loans(staged: DataFrame) -> DataFrame:
-    return staged.dropDuplicates(["loan_id"])
+    """One row per loan; repeated loan rows are whole copies."""
+    return staged.distinct()
 
 
 def distinct_performance(staged: DataFrame) -> DataFrame:
     """One row per (loan_id, months_on_book).
 
-    The aggregate runs a map-side partial step first, so a repeated delivery
-    collapses before the shuffle instead of piling onto one reducer.
+    Rows that share a key are whole copies, so a plain ``distinct`` is exact.
+    It hash-aggregates with a map-side step, so a repeated delivery (however
+    large) collapses before the shuffle instead of piling onto one reducer,
+    and unlike keeping the first row per key it needs no sort.
     """
-    return staged.dropDuplicates(["loan_id", "months_on_book"])
+    return staged.distinct()

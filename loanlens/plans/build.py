@@ -32,11 +32,9 @@ class GateFailure(RuntimeError):
     """A blocking quality gate failed; the build was not published."""
 
 
-def _write(df: DataFrame, path: str, bucket_by_loan: bool = False) -> DataFrame:
-    spark = df.sparkSession
-    out = df.repartition("loan_id") if bucket_by_loan and "loan_id" in df.columns else df
-    landing.write_table(out, path)
-    return spark.read.parquet(path)
+def _write(df: DataFrame, path: str) -> DataFrame:
+    landing.write_table(df, path)
+    return df.sparkSession.read.parquet(path)
 
 
 def published_build(spark: SparkSession, warehouse_root: str) -> str | None:
@@ -74,32 +72,41 @@ def build_credit_warehouse(
     out = f"{warehouse_root}/builds/{build_id}"
 
     tables: dict[str, DataFrame] = {}
-    tables["dim_date"] = _write(wh.dim_date(spark), f"{out}/dwh/dim_date")
-    tables["dim_product"] = _write(wh.dim_product(spark), f"{out}/dwh/dim_product")
-    tables["dim_loan"] = _write(book.dim_loan, f"{out}/dwh/dim_loan", True)
-    tables["dim_borrower_scd2"] = _write(book.dim_borrower_scd2, f"{out}/dwh/dim_borrower_scd2")
-    tables["fct_loan_origination"] = _write(book.fct_loan_origination, f"{out}/dwh/fct_loan_origination", True)
-    tables["fct_payment"] = _write(book.fct_payment, f"{out}/dwh/fct_payment", True)
-    tables["fct_loan_state_event"] = _write(book.fct_loan_state_event, f"{out}/dwh/fct_loan_state_event", True)
-    tables["dim_loan_current_state"] = _write(book.dim_loan_current_state, f"{out}/dwh/dim_loan_current_state", True)
-    tables["fct_loan_lifecycle"] = _write(book.fct_loan_lifecycle, f"{out}/dwh/fct_loan_lifecycle", True)
-    tables["mart_risk_roll_rate_matrix"] = _write(book.roll_rate_matrix(1), f"{out}/mart_risk/roll_rate_matrix")
-    tables["mart_risk_vintage_curve"] = _write(book.vintage_curve("quarter"), f"{out}/mart_risk/vintage_curve")
-    tables["mart_risk_prepayment_speed"] = _write(book.prepayment_speed("quarter"), f"{out}/mart_risk/prepayment_speed")
-    allowance_rows = _write(book.allowance_rows(discounting), f"{out}/int/allowance_rows", True)
-    allowance = allowance_rows.drop("product_type", "score_band")
-    tables["mart_finance_ecl_allowance"] = _write(allowance, f"{out}/mart_finance/ecl_allowance", True)
-    tables["mart_finance_ecl_summary"] = _write(ecl.ecl_summary(allowance_rows), f"{out}/mart_finance/ecl_summary")
+
+    def publish(name: str, key: tuple | None, df: DataFrame, folder: str) -> DataFrame:
+        written = _write(df, f"{out}/{folder}/{name}")
+        tables[name] = written
+        if key is not None:
+            book.adopt(key, written)
+        return written
+
+    publish("dim_date", None, wh.dim_date(spark), "dwh")
+    publish("dim_product", None, wh.dim_product(spark), "dwh")
+    publish("dim_loan", ("dim_loan",), book.dim_loan, "dwh")
+    publish("fct_loan_origination", ("fct_loan_origination",), book.fct_loan_origination, "dwh")
+    publish("fct_payment", ("fct_payment",), book.fct_payment, "dwh")
+    publish("dim_borrower_scd2", ("dim_borrower_scd2",), book.dim_borrower_scd2, "dwh")
+    publish("fct_loan_state_event", ("fct_loan_state_event",), book.fct_loan_state_event, "dwh")
+    publish("dim_loan_current_state", ("dim_loan_current_state",), book.dim_loan_current_state, "dwh")
+    publish("fct_loan_lifecycle", ("fct_loan_lifecycle",), book.fct_loan_lifecycle, "dwh")
+    publish("roll_rate_matrix", ("roll_rate_matrix", 1), book.roll_rate_matrix(1), "mart_risk")
+    publish("vintage_curve", ("vintage_curve", "quarter", 99), book.vintage_curve("quarter"), "mart_risk")
+    publish("prepayment_speed", ("prepayment_speed", "quarter"), book.prepayment_speed("quarter"), "mart_risk")
+    allowance_rows = publish(
+        "allowance_rows", ("allowance_rows", discounting), book.allowance_rows(discounting), "int"
+    )
+    publish("ecl_allowance", None, allowance_rows.select(*ecl.COMPONENT_COLUMNS), "mart_finance")
+    publish("ecl_summary", ("ecl_summary", discounting), ecl.ecl_summary(allowance_rows), "mart_finance")
 
     checks = quality_jobs.all_checks(spark, landing_root, book)
-    checks["gate_stage_ecl_positive"] = q.gate_stage_ecl_positive(tables["mart_finance_ecl_summary"])
+    checks["gate_stage_ecl_positive"] = q.gate_stage_ecl_positive(tables["ecl_summary"])
     checks["gate_referential_integrity"] = q.gate_referential_integrity(
         {
             "fct_payment": tables["fct_payment"],
             "fct_loan_origination": tables["fct_loan_origination"],
             "fct_loan_state_event": tables["fct_loan_state_event"],
             "fct_loan_lifecycle": tables["fct_loan_lifecycle"],
-            "ecl_allowance": tables["mart_finance_ecl_allowance"],
+            "ecl_allowance": tables["ecl_allowance"],
         },
         tables["dim_loan"],
     )

@@ -15,29 +15,29 @@ def origination_volume(spark: SparkSession, root: str) -> DataFrame:
 
 
 def default_rate(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.default_rate(LoanBook(spark, root).fct_loan_lifecycle)
+    return metrics.default_rate(LoanBook(spark, root, materialize=False).fct_loan_lifecycle)
 
 
 def avg_balance(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.avg_balance(LoanBook(spark, root).fct_payment)
+    return metrics.avg_balance(LoanBook(spark, root, materialize=False).fct_payment)
 
 
 def portfolio_yield(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.portfolio_yield(LoanBook(spark, root).fct_payment)
+    return metrics.portfolio_yield(LoanBook(spark, root, materialize=False).fct_payment)
 
 
 def delinquency_rate(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.delinquency_rate(LoanBook(spark, root).fct_payment).select(
+    return metrics.delinquency_rate(LoanBook(spark, root, materialize=False).fct_payment).select(
         "report_month", "product_type", "delinquent_loan_months", "loan_months", "delinquency_rate"
     )
 
 
 def prepayment_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.prepayment_metrics(LoanBook(spark, root).prepayment_speed("quarter"))
+    return metrics.prepayment_metrics(LoanBook(spark, root, materialize=False).prepayment_speed("quarter"))
 
 
 def vintage_loss_curve(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.vintage_loss_curve(LoanBook(spark, root).vintage_curve("quarter"))
+    return metrics.vintage_loss_curve(LoanBook(spark, root, materialize=False).vintage_curve("quarter"))
 
 
 def default_rate_by_credit_tier(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -75,16 +75,16 @@ def origination_by_product(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cohort_risk(spark: SparkSession, root: str) -> DataFrame:
-    book = LoanBook(spark, root)
+    book = LoanBook(spark, root, materialize=False)
     return reports.cohort_risk(book.fct_loan_lifecycle, book.fct_loan_origination)
 
 
 def vintage_report(spark: SparkSession, root: str, product: str | None = None) -> DataFrame:
-    return reports.vintage_report(LoanBook(spark, root).vintage_curve("quarter"), product)
+    return reports.vintage_report(LoanBook(spark, root, materialize=False).vintage_curve("quarter"), product)
 
 
 def prepayment_report(spark: SparkSession, root: str, product: str | None = None) -> DataFrame:
-    return reports.prepayment_report(LoanBook(spark, root).prepayment_speed("quarter"), product)
+    return reports.prepayment_report(LoanBook(spark, root, materialize=False).prepayment_speed("quarter"), product)
 
 
 SOURCE_LAYERS = {

@@ -72,11 +72,11 @@ def check_current_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_milestone_order(spark: SparkSession, root: str) -> DataFrame:
-    return q.check_milestone_order(LoanBook(spark, root).fct_loan_lifecycle)
+    return q.check_milestone_order(LoanBook(spark, root, materialize=False).fct_loan_lifecycle)
 
 
 def check_payment_rows(spark: SparkSession, root: str) -> DataFrame:
-    return q.check_payment_rows(LoanBook(spark, root).fct_payment)
+    return q.check_payment_rows(LoanBook(spark, root, materialize=False).fct_payment)
 
 
 def check_principal_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -89,27 +89,27 @@ def check_balance_identity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_scd2(spark: SparkSession, root: str) -> DataFrame:
-    return q.check_scd2(LoanBook(spark, root).dim_borrower_scd2)
+    return q.check_scd2(LoanBook(spark, root, materialize=False).dim_borrower_scd2)
 
 
 def check_legal_transitions(spark: SparkSession, root: str) -> DataFrame:
-    return q.check_legal_transitions(LoanBook(spark, root).fct_loan_state_event)
+    return q.check_legal_transitions(LoanBook(spark, root, materialize=False).fct_loan_state_event)
 
 
 def check_roll_rates(spark: SparkSession, root: str) -> DataFrame:
-    return q.check_roll_rates(LoanBook(spark, root).roll_rate_matrix(1))
+    return q.check_roll_rates(LoanBook(spark, root, materialize=False).roll_rate_matrix(1))
 
 
 def check_vintage_monotonic(spark: SparkSession, root: str) -> DataFrame:
-    return q.check_vintage_monotonic(LoanBook(spark, root).vintage_curve("quarter"))
+    return q.check_vintage_monotonic(LoanBook(spark, root, materialize=False).vintage_curve("quarter"))
 
 
 def check_vintage_bounds(spark: SparkSession, root: str) -> DataFrame:
-    return q.check_vintage_bounds(LoanBook(spark, root).vintage_curve("quarter"))
+    return q.check_vintage_bounds(LoanBook(spark, root, materialize=False).vintage_curve("quarter"))
 
 
 def check_prepayment_bounds(spark: SparkSession, root: str) -> DataFrame:
-    return q.check_prepayment_bounds(LoanBook(spark, root).prepayment_speed("quarter"))
+    return q.check_prepayment_bounds(LoanBook(spark, root, materialize=False).prepayment_speed("quarter"))
 
 
 def check_ecl_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -160,9 +160,24 @@ def volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return q.volume_anomalies(LoanBook(spark, root, materialize=False).raw_panel)
 
 
+SHARED_BY_CHECKS = (
+    "fct_loan_state_event",
+    "fct_loan_lifecycle",
+    ("allowance_rows", False),
+    ("vintage_curve", "quarter", 99),
+)
+
+
 def all_checks(spark: SparkSession, root: str, book: LoanBook | None = None) -> dict[str, DataFrame]:
-    """Every check, gate and monitor over one book, by name."""
-    b = book or LoanBook(spark, root)
+    """Every check, gate and monitor over one book, by name.
+
+    Tables that several checks read are materialised once first, unless the
+    caller passes a book whose tables are already published.
+    """
+    b = book
+    if b is None:
+        b = LoanBook(spark, root)
+        b.share(*SHARED_BY_CHECKS)
     raw = _raw(b)
     allowance = b.ecl_allowance()
     staging = b.ifrs9_staging()

@@ -10,45 +10,45 @@ from loanlens.plans.book import LoanBook
 
 
 def roll_rate_at_risk(spark: SparkSession, root: str, period_months: int = 1) -> DataFrame:
-    return risk.roll_rate_at_risk(LoanBook(spark, root).payments, period_months)
+    return risk.roll_rate_at_risk(LoanBook(spark, root, materialize=False).payments, period_months)
 
 
 def roll_rate_observations(spark: SparkSession, root: str, period_months: int = 1) -> DataFrame:
-    return LoanBook(spark, root).roll_rate_observations(period_months)
+    return LoanBook(spark, root, materialize=False).roll_rate_observations(period_months)
 
 
 def roll_rate_matrix(spark: SparkSession, root: str, period_months: int = 1) -> DataFrame:
-    return LoanBook(spark, root).roll_rate_matrix(period_months)
+    return LoanBook(spark, root, materialize=False).roll_rate_matrix(period_months)
 
 
 def vintage_cohorts(spark: SparkSession, root: str, granularity: str = "quarter") -> DataFrame:
-    return LoanBook(spark, root).vintage_cohorts(granularity)
+    return LoanBook(spark, root, materialize=False).vintage_cohorts(granularity)
 
 
 def vintage_curve(
     spark: SparkSession, root: str, granularity: str = "quarter", max_mob: int = vocab.VINTAGE_MAX_MOB
 ) -> DataFrame:
-    return LoanBook(spark, root).vintage_curve(granularity, max_mob)
+    return LoanBook(spark, root, materialize=False).vintage_curve(granularity, max_mob)
 
 
 def cohort_payment_spine(spark: SparkSession, root: str, granularity: str = "quarter") -> DataFrame:
-    return LoanBook(spark, root).cohort_payment_spine(granularity)
+    return LoanBook(spark, root, materialize=False).cohort_payment_spine(granularity)
 
 
 def prepayment_speed(spark: SparkSession, root: str, granularity: str = "quarter") -> DataFrame:
-    return LoanBook(spark, root).prepayment_speed(granularity)
+    return LoanBook(spark, root, materialize=False).prepayment_speed(granularity)
 
 
 def transition_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return LoanBook(spark, root).transition_matrix
+    return LoanBook(spark, root, materialize=False).transition_matrix
 
 
 def markov_pd(spark: SparkSession, root: str) -> DataFrame:
-    return LoanBook(spark, root).markov_pd
+    return LoanBook(spark, root, materialize=False).markov_pd
 
 
 def vintage_lifetime_pd(spark: SparkSession, root: str) -> DataFrame:
-    return LoanBook(spark, root).vintage_lifetime_pd
+    return LoanBook(spark, root, materialize=False).vintage_lifetime_pd
 
 
 def pd_term_structure(spark: SparkSession, root: str) -> DataFrame:
@@ -62,11 +62,11 @@ def ifrs9_staging(
 
 
 def ead_by_loan(spark: SparkSession, root: str) -> DataFrame:
-    return LoanBook(spark, root).ead_by_loan
+    return LoanBook(spark, root, materialize=False).ead_by_loan
 
 
 def lgd_by_loan(spark: SparkSession, root: str) -> DataFrame:
-    return LoanBook(spark, root).lgd_by_loan
+    return LoanBook(spark, root, materialize=False).lgd_by_loan
 
 
 def ecl_components(spark: SparkSession, root: str, discounting: bool = False) -> DataFrame:

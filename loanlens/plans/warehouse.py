@@ -40,39 +40,39 @@ def stage_landing_book(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def dim_loan(spark: SparkSession, root: str) -> DataFrame:
-    return LoanBook(spark, root).dim_loan
+    return LoanBook(spark, root, materialize=False).dim_loan
 
 
 def fct_loan_origination(spark: SparkSession, root: str) -> DataFrame:
-    return LoanBook(spark, root).fct_loan_origination
+    return LoanBook(spark, root, materialize=False).fct_loan_origination
 
 
 def fct_payment(spark: SparkSession, root: str) -> DataFrame:
-    return LoanBook(spark, root).fct_payment
+    return LoanBook(spark, root, materialize=False).fct_payment
 
 
 def borrower_monthly_delinquency(spark: SparkSession, root: str) -> DataFrame:
-    return LoanBook(spark, root).borrower_monthly_delinquency
+    return LoanBook(spark, root, materialize=False).borrower_monthly_delinquency
 
 
 def dim_borrower_scd2(spark: SparkSession, root: str) -> DataFrame:
-    return LoanBook(spark, root).dim_borrower_scd2
+    return LoanBook(spark, root, materialize=False).dim_borrower_scd2
 
 
 def fct_loan_state_event(spark: SparkSession, root: str) -> DataFrame:
-    return LoanBook(spark, root).fct_loan_state_event
+    return LoanBook(spark, root, materialize=False).fct_loan_state_event
 
 
 def dim_loan_current_state(spark: SparkSession, root: str) -> DataFrame:
-    return LoanBook(spark, root).dim_loan_current_state
+    return LoanBook(spark, root, materialize=False).dim_loan_current_state
 
 
 def fct_loan_lifecycle(spark: SparkSession, root: str) -> DataFrame:
-    return LoanBook(spark, root).fct_loan_lifecycle
+    return LoanBook(spark, root, materialize=False).fct_loan_lifecycle
 
 
 def loan_state_as_of(spark: SparkSession, root: str, as_of: str = "2023-12-01") -> DataFrame:
-    return wh.loan_state_as_of(LoanBook(spark, root).fct_loan_state_event, as_of)
+    return wh.loan_state_as_of(LoanBook(spark, root, materialize=False).fct_loan_state_event, as_of)
 
 
 def borrower_version_as_of(spark: SparkSession, root: str) -> DataFrame:
