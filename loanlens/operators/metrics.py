@@ -63,9 +63,15 @@ def default_rate(
     lifecycle: DataFrame,
     by: Sequence[str] = ("product_type",),
     where: Column | str | None = None,
+    time_grain: str | None = None,
+    time_alias: str | None = None,
 ) -> DataFrame:
-    """``defaulted_loans`` / ``lifecycle_loans`` over the lifecycle fact."""
-    df, keys = _prepare(lifecycle, by, where=where)
+    """``defaulted_loans`` / ``lifecycle_loans`` over the lifecycle fact.
+
+    A ``time_grain`` slices by origination month, quarter or year (the
+    vintage), keeping each account in the cohort it was booked in.
+    """
+    df, keys = _prepare(lifecycle, by, "origination_month", time_grain, time_alias, where)
     return _grouped(
         df,
         keys,

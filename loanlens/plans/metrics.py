@@ -51,6 +51,25 @@ def default_rate_by_credit_tier(spark: SparkSession, root: str, out: str | None
     return written
 
 
+def default_rate_by_vintage(spark: SparkSession, root: str) -> DataFrame:
+    """Default rate per origination quarter and product: how each vintage has performed so far."""
+    return metrics.default_rate(
+        LoanBook(spark, root, materialize=False).fct_loan_lifecycle,
+        by=("product_type",),
+        time_grain="quarter",
+        time_alias="origination_quarter",
+    )
+
+
+def delinquency_rate_by_months_on_book(spark: SparkSession, root: str) -> DataFrame:
+    """Delinquency rate per product and months on book, pooled over report months: the seasoning curve."""
+    return metrics.delinquency_rate(
+        LoanBook(spark, root, materialize=False).fct_payment,
+        by=("product_type", "months_on_book"),
+        time_grain=None,
+    )
+
+
 def origination_volume_by_quarter(spark: SparkSession, root: str) -> DataFrame:
     return metrics.origination_volume(
         LoanBook(spark, root, materialize=False).fct_loan_origination,

@@ -1,0 +1,15 @@
+"""Why loanlens refreshes in batch.
+
+The monthly performance panel arrives as whole delivery months, and every
+mart depends on complete months: a roll rate needs both ends of a
+transition, a vintage curve needs every account of a cohort, and the ECL
+allowance needs the full PD term structure pooled over all periods.  A row
+that arrives late (under a later delivery month) changes results for
+earlier months, so the product recomputes the warehouse in full on each
+refresh instead of keeping streaming state.  A full refresh is one Spark
+plan per table, partitioned by account, and costs one pass over the panel.
+
+Readers that want only new deliveries can use
+``loanlens.sources.landing.read_performance(spark, root, months)``, which
+prunes to the chosen delivery partitions.
+"""
