@@ -20,7 +20,7 @@ from pyspark.sql.types import DecimalType
 
 from loanlens.functions import columns as C
 from loanlens.functions import vocab
-from loanlens.operators.ecl import require_products
+from loanlens.operators.ecl import checked_broadcast, require_products
 
 SEGMENT = ["product_type", "score_band"]
 
@@ -92,7 +92,7 @@ def modeled_ecl(
         F.col("pd_lifetime").alias("_pdlt"),
     )
     staged = snapshots.withColumn("stage", backtest_stage(F.col("delinquency_bucket"), F.col("loan_status")))
-    staged = C.null_safe_join(staged, pds, SEGMENT + ["delinquency_bucket"], "left")
+    staged = C.null_safe_join(staged, checked_broadcast(pds), SEGMENT + ["delinquency_bucket"], "left")
     staged = require_products(staged, lgd_parameters.select("product_type", "lgd_rate"), "ecl_lgd_parameters")
     staged = require_products(staged, ead_parameters.select("product_type", "ccf_rate"), "ecl_ead_parameters")
     bal = F.col("ending_balance_amount").cast("double")

@@ -205,12 +205,14 @@ def ifrs9_staging(
         F.col("pd_12m").alias("_pd12"),
         F.col("pd_lifetime").alias("_pdlt"),
     )
-    base = C.null_safe_join(base, pd_now, SEGMENT + ["current_bucket"], "left")
+    # The PD tables have one row per segment and bucket; a shuffled join on
+    # those few keys would send each segment's accounts to a single task.
+    base = C.null_safe_join(base, checked_broadcast(pd_now), SEGMENT + ["current_bucket"], "left")
     if origination_pd is None:
         pd_orig = pd_terms.filter(F.col("from_bucket") == "current").select(
             *SEGMENT, F.col("pd_lifetime").alias("_pdorig")
         )
-        base = C.null_safe_join(base, pd_orig, SEGMENT, "left")
+        base = C.null_safe_join(base, checked_broadcast(pd_orig), SEGMENT, "left")
     else:
         base = base.join(
             origination_pd.select("loan_id", F.col("origination_pd").alias("_pdorig")), "loan_id", "left"

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from loanlens.functions import columns as C
 from loanlens.functions import vocab
+from loanlens.operators.ecl import checked_broadcast
 from loanlens.sources import schemas
 
 # Columns the landing contract declares required.
@@ -521,8 +522,8 @@ def check_origination_pd(staging: DataFrame, pd_terms: DataFrame) -> DataFrame:
     positive = pd_terms.filter(F.col("pd_lifetime") > 0).select(*SEGMENT).distinct()
     has_current = pd_terms.filter(F.col("from_bucket") == "current").select(*SEGMENT).distinct()
     live = staging.filter(F.col("is_terminal") == F.lit(False)).select("loan_id", *SEGMENT)
-    live = C.null_safe_join(live, positive, SEGMENT, "left_semi")
-    return C.null_safe_join(live, has_current, SEGMENT, "left_anti").select("loan_id", *SEGMENT)
+    live = C.null_safe_join(live, checked_broadcast(positive), SEGMENT, "left_semi")
+    return C.null_safe_join(live, checked_broadcast(has_current), SEGMENT, "left_anti").select("loan_id", *SEGMENT)
 
 
 def check_weighted_ecl(allowance: DataFrame, tolerance: float = 0.01) -> DataFrame:

@@ -27,10 +27,13 @@ from loanlens.sources import landing
 class LoanBook:
     """Tables of one landing folder.
 
-    With ``materialize=True`` (the default) the payment fact and the PD term
-    structure, which many marts share, are written once to the session's
-    checkpoint folder.  That cuts their lineage, keeps their partitioning by
-    ``loan_id`` for the windows that follow, and survives lost executors.
+    With ``materialize=True`` (the default) the payment fact, which many marts
+    share, is written once to the session's checkpoint folder.  That cuts its
+    lineage, keeps its partitioning by ``loan_id`` for the windows that
+    follow, and survives lost executors.  The PD term structure (one row per
+    segment and bucket) is always written: it is joined to every account by
+    broadcast, and its size is checked first, which must not recompute the
+    whole PD chain.
     """
 
     def __init__(self, spark: SparkSession, root: str, materialize: bool = True):
@@ -42,6 +45,9 @@ class LoanBook:
     def _shared(self, df: DataFrame) -> DataFrame:
         if not self.materialize:
             return df
+        return self._written(df)
+
+    def _written(self, df: DataFrame) -> DataFrame:
         checkpoint_dir(self.spark)
         return df.checkpoint(eager=True)
 
@@ -217,7 +223,7 @@ class LoanBook:
     def pd_term_structure(self) -> DataFrame:
         return self._get(
             ("pd_term_structure",),
-            lambda: self._shared(ecl.pd_term_structure(self.markov_pd, self.vintage_lifetime_pd)),
+            lambda: self._written(ecl.pd_term_structure(self.markov_pd, self.vintage_lifetime_pd)),
         )
 
     def ifrs9_staging(
