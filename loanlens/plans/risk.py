@@ -21,6 +21,11 @@ def roll_rate_matrix(spark: SparkSession, root: str, period_months: int = 1) ->
     return LoanBook(spark, root, materialize=False).roll_rate_matrix(period_months)
 
 
+def roll_rate_matrix_quarterly(spark: SparkSession, root: str) -> DataFrame:
+    """Roll-rate mart over three-month observation periods: where accounts stand a quarter later."""
+    return roll_rate_matrix(spark, root, period_months=3)
+
+
 def vintage_cohorts(spark: SparkSession, root: str, granularity: str = "quarter") -> DataFrame:
     return LoanBook(spark, root, materialize=False).vintage_cohorts(granularity)
 
