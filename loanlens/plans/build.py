@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.functions import vocab
 from loanlens.operators import ecl
 from loanlens.operators import quality as q
 from loanlens.operators import warehouse as wh
@@ -124,3 +125,72 @@ def build_credit_warehouse(
         f"{warehouse_root}/_published/{build_id}"
     )
     return spark.read.parquet(f"{published_build(spark, warehouse_root)}/mart_finance/ecl_summary")
+
+
+LOAN_COLUMNS = [
+    "loan_id",
+    "borrower_id",
+    "product_type",
+    "origination_month",
+    "principal_amount",
+    "term_months",
+    "interest_rate",
+    "monthly_payment_amount",
+    "credit_limit_amount",
+    "score_band",
+]
+
+
+def published_book(spark: SparkSession, landing_root: str, warehouse_root: str) -> LoanBook:
+    """A book whose warehouse tables are those of the newest published build.
+
+    Only the parameter tables and the watchlist are read from ``landing_root``.
+    The payment rows the marts need are the published payment fact joined
+    once to the loan terms of the published loan dimension; each mart reads
+    only the columns it uses from those files.
+    """
+    folder = published_build(spark, warehouse_root)
+    if folder is None:
+        raise LookupError(f"no published build under {warehouse_root}")
+
+    def read(layer: str, name: str) -> DataFrame:
+        return spark.read.parquet(f"{folder}/{layer}/{name}")
+
+    book = LoanBook(spark, landing_root)
+    dim_loan = book.adopt("dim_loan", read("dwh", "dim_loan"))
+    book.adopt("loans", dim_loan.select(*LOAN_COLUMNS))
+    facts = book.adopt("fct_payment", read("dwh", "fct_payment"))
+    terms = dim_loan.select(
+        "loan_id",
+        "origination_month",
+        "credit_limit_amount",
+        "principal_amount",
+        "interest_rate",
+        "term_months",
+        "monthly_payment_amount",
+        F.col("product_type").alias("loan_product_type"),
+    )
+    book.adopt("payments", facts.join(terms, "loan_id", "inner"))
+    for name in (
+        "fct_loan_origination",
+        "dim_borrower_scd2",
+        "fct_loan_state_event",
+        "dim_loan_current_state",
+        "fct_loan_lifecycle",
+    ):
+        book.adopt(name, read("dwh", name))
+    book.adopt(("vintage_curve", "quarter", vocab.VINTAGE_MAX_MOB), read("mart_risk", "vintage_curve"))
+    book.adopt(("prepayment_speed", "quarter"), read("mart_risk", "prepayment_speed"))
+    return book
+
+
+def refresh_ecl_marts(
+    spark: SparkSession, landing_root: str, warehouse_root: str, discounting: bool = False
+) -> DataFrame:
+    """Recompute the ECL summary from the published warehouse and the current parameters.
+
+    This is the refresh to run when only the ECL parameters, scenarios or
+    watchlist change: the PD model, staging, EAD, LGD and the allowance are
+    rebuilt from the published facts without touching the landing panel.
+    """
+    return published_book(spark, landing_root, warehouse_root).ecl_summary(discounting)
