@@ -84,9 +84,11 @@ def distinct_loans(staged: DataFrame) -> DataFrame:
 def distinct_performance(staged: DataFrame) -> DataFrame:
     """One row per (loan_id, months_on_book).
 
-    Rows that share a key are whole copies, so a plain ``distinct`` is exact.
-    It hash-aggregates with a map-side step, so a repeated delivery (however
-    large) collapses before the shuffle instead of piling onto one reducer,
-    and unlike keeping the first row per key it needs no sort.
+    Rows that share a key are whole copies, so keeping any one of them is
+    exact.  Deduplicating on the key (rather than on every column) lets the
+    optimiser drop the columns a query never reads, so the panel scan reads
+    only those.  It hash-aggregates with a map-side step, so a repeated
+    delivery (however large) collapses before the shuffle instead of piling
+    onto one reducer, and it needs no sort.
     """
-    return staged.distinct()
+    return staged.dropDuplicates(["loan_id", "months_on_book"])
