@@ -232,6 +232,12 @@ def score(docs: DataFrame, field: LineField) -> DataFrame:
     return docs.mapInArrow(run, f"{schema}, _score double")
 
 
+def drop_bad(docs: DataFrame, labels: DataFrame, least: float = 0.2) -> DataFrame:
+    """``docs`` whose quality is at least ``least``, as judged by a field trained on ``labels``."""
+    rated = score(docs, train_on(docs.select("doc_id", "text"), labels))
+    return rated.where(F.col("_score") >= least).drop("_score")
+
+
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document; the third with remainder 1 is held out from training."""
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1, F.lit(False))

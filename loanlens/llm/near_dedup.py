@@ -182,11 +182,12 @@ def _compare(percent: int):
 def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents whose word-shingle sets are similar, directly or through others.
 
-    ``docs`` has ``doc_id`` (not null) and ``text``.  Returns ``doc_id``, ``n_shingles``,
+    ``docs`` has ``doc_id`` and ``text``.  Returns ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest ``doc_id`` of the group) and ``kept``.  Two sets
     are similar when ``100 * intersection >= percent * union``.  Texts without
     words, and null texts, have no shingles and are alone in their groups.
-    Rows that repeat a ``doc_id`` are returned as often as they occur.
+    Rows that repeat a ``doc_id`` are returned as often as they occur.  Rows
+    without a ``doc_id`` are linked with equal texts only, and kept.
     """
     rows = band_rows(percent)
     described = saved(
@@ -239,10 +240,16 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     return (
         stands_for.join(groups, stands_for["first_id"] == groups["node"], "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
 
 
+def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` without all but one document of each group; rows without a ``doc_id`` stay."""
+    dropped = near_groups(docs, width, percent).where("not kept").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_groups(documents(spark, folder, "doc_id", "text"), width=3, percent=85)
