@@ -32,7 +32,7 @@ WINDOW = 2 * BLOCK
 #: Text bytes whose hashes one range of values holds, on average.
 RANGE_BYTES = 8_000_000
 #: Text bytes per slice.  For corpora above some TB, raise it with the executors' memory.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 3_000_000
 CELLS = 1 << 15
 #: Documents without an id come last and lose nothing.
 NO_ID = (1 << 63) - 1
@@ -236,27 +236,36 @@ def later_windows(table: pa.Table) -> pa.Table:
     return pa.table({"doc_id": docs[starts], "start": places[starts], "end": places[ends] + WINDOW})
 
 
+def kept_words(text: str | None, repeats: list[dict[str, int]] | None) -> tuple[int, list[bytes]]:
+    """Number of words of a text, and those outside all repeated ranges."""
+    words = (text or "").encode().split()
+    if not repeats:
+        return len(words), words
+    gone = np.zeros(len(words) + 1, np.int32)
+    for r in repeats:
+        gone[r["start"]] += 1
+        gone[r["end"]] -= 1
+    stays = (np.cumsum(gone)[:-1] == 0).tolist()
+    return len(words), [w for w, stay in zip(words, stays, strict=True) if stay]
+
+
 def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Arrow function: texts and repeated ranges to the words that stay."""
     for batch in batches:
-        counts, removed, texts = [], [], []
-        for text, repeats in zip(batch["text"].to_pylist(), batch["repeats"].to_pylist(), strict=True):
-            words = (text or "").encode().split()
-            counts.append(len(words))
-            if repeats:
-                gone = np.zeros(len(words) + 1, np.int32)
-                for r in repeats:
-                    gone[r["start"]] += 1
-                    gone[r["end"]] -= 1
-                stays = (np.cumsum(gone)[:-1] == 0).tolist()
-                words = [w for w, stay in zip(words, stays, strict=True) if stay]
-            removed.append(counts[-1] - len(words))
-            texts.append(b" ".join(words))
-        digests = [hashlib.sha256(t).hexdigest() for t in texts]
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(digests), pa.array(texts).cast(pa.string())],
-            names=["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"],
-        )
+        for part in textscan.split_batch(batch, "text"):
+            counts, removed, digests, texts = [], [], [], []
+            for text, repeats in zip(part["text"].to_pylist(), part["repeats"].to_pylist(), strict=True):
+                count, words = kept_words(text, repeats)
+                kept = b" ".join(words)
+                counts.append(count)
+                removed.append(count - len(words))
+                digests.append(hashlib.sha256(kept).hexdigest())
+                texts.append(kept.decode())
+            numbers = [pa.array(counts, pa.int64()), pa.array(removed, pa.int64())]
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], *numbers, pa.array(digests, pa.string()), pa.array(texts, pa.string())],
+                names=["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"],
+            )
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
