@@ -109,6 +109,19 @@ def read_lines(texts: pa.Array) -> Lines:
     return Lines(np.concatenate([alone, own, before, after], axis=1), size, first)
 
 
+def read_in_slices(texts: pa.Array) -> Lines:
+    """Lines of all texts, scanned a slice at a time to hold little memory beside the features."""
+    batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+    parts = [read_lines(part["text"]) for part in textscan.split_batch(batch, "text", 500_000)]
+    ends = np.cumsum([0, *(p.first[-1] for p in parts)])
+    first = [p.first[:-1] + end for p, end in zip(parts, ends[:-1], strict=True)]
+    return Lines(
+        np.concatenate([p.features for p in parts]),
+        np.concatenate([p.weights for p in parts]),
+        np.concatenate([*first, ends[-1:]]),
+    )
+
+
 @dataclass
 class LineField:
     """Weights of line features for label good against bad, of label changes, and the document scale."""
@@ -165,7 +178,7 @@ def train(texts: pa.Array, good: np.ndarray, rounds: int = 150, rate: float = 0.
     if not len(good) or good.min() == good.max():
         field.emission[0] = 0.0 if not len(good) else (4.0 if good[0] else -4.0)
         return field
-    lines = read_lines(texts)
+    lines = read_in_slices(texts)
     owner = textscan.owner_of(lines.first)
     share = np.where(good == 1, 0.5 / (good == 1).sum(), 0.5 / (good == 0).sum())
     weight = (share / np.diff(lines.first))[owner]
