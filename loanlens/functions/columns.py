@@ -102,9 +102,9 @@ def round_half_up(x: str | Column, scale: int, precision: int = 18) -> Column:
     decimal arithmetic, so the result does not depend on how the engine casts
     doubles to decimals at ties.  Values that do not fit give NULL.
     """
-    v = col(x).cast("double")
-    units = F.floor(v * F.lit(10.0 ** scale) + F.lit(0.5))
-    limit = 10.0 ** (precision)
+    limit = 10.0 ** precision
+    raised = col(x).cast("double") * F.lit(10.0 ** scale)
+    units = F.floor(F.when(F.abs(raised) < F.lit(limit), raised) + F.lit(0.5))
     fits = F.abs(units) < F.lit(limit)
     scaled = units.cast(DecimalType(precision, 0)) * F.lit(Decimal(1).scaleb(-scale))
     return F.when(fits, scaled.cast(DecimalType(precision, scale)))

@@ -46,6 +46,13 @@ class ParameterError(ValueError):
     """The ECL parameter tables violate their rules."""
 
 
+def require_valid(violations: DataFrame) -> None:
+    """Raise :class:`ParameterError` with the number of violations of each rule, if there are any."""
+    broken = {r["check_name"]: r["count"] for r in violations.groupBy("check_name").count().collect()}
+    if broken:
+        raise ParameterError(f"invalid ECL parameters, violations by rule: {broken}")
+
+
 def ecl_backtest_report(
     spark: SparkSession, root: str, out: str | None = None, dates=vocab.BACKTEST_DATES
 ) -> DataFrame:
@@ -58,9 +65,7 @@ def ecl_backtest_report(
     """
     book = LoanBook(spark, root)
     violations = quality.validate_parameters(book.scenarios, book.lgd_parameters, book.ead_parameters)
-    bad = violations.limit(20).collect()
-    if bad:
-        raise ParameterError(f"invalid ECL parameters: {[tuple(r) for r in bad]}")
+    require_valid(violations)
     out = out or new_run_folder(spark, "backtest")
     summary_path = f"{out}/backtest_summary"
     landing.write_table(book.backtest_summary(dates), f"{out}/backtest_summary_table")

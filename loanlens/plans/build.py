@@ -23,7 +23,7 @@ from loanlens.operators import ecl
 from loanlens.operators import quality as q
 from loanlens.operators import warehouse as wh
 from loanlens.plans import quality as quality_jobs
-from loanlens.plans.backtest import ParameterError
+from loanlens.plans.backtest import require_valid
 from loanlens.plans.book import LoanBook
 from loanlens.session import new_run_folder
 from loanlens.sources import landing
@@ -64,9 +64,7 @@ def build_credit_warehouse(
     """
     warehouse_root = (warehouse_root or new_run_folder(spark, "warehouse")).rstrip("/")
     book = LoanBook(spark, landing_root)
-    bad = q.validate_parameters(book.scenarios, book.lgd_parameters, book.ead_parameters).limit(20).collect()
-    if bad:
-        raise ParameterError(f"invalid ECL parameters: {[tuple(r) for r in bad]}")
+    require_valid(q.validate_parameters(book.scenarios, book.lgd_parameters, book.ead_parameters))
 
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     build_id = f"{stamp}-{uuid.uuid4().hex[:8]}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.plans.book import LoanBook
@@ -19,3 +21,16 @@ def write_landing_book(spark: SparkSession, root: str, out: str | None = None) -
     out = out or new_run_folder(spark, "landing")
     landing.write_landing(book.raw_borrowers, book.raw_loans, book.raw_panel, out)
     return landing.read_performance(spark, out).select("loan_id", "period", "report_month", "report_year_month")
+
+
+def read_performance_months(
+    spark: SparkSession, root: str, months: Iterable[str] | None = ("2024-06", "2025-01")
+) -> DataFrame:
+    """Stored panel rows of the given ``yyyy-MM`` delivery months (None: all), repeats kept.
+
+    Reads the landing folder in place.  Where the panel is partitioned by
+    delivery month, only the wanted partitions are opened.
+    """
+    return landing.read_performance(spark, root, months).select(
+        "loan_id", "period", "report_month", "report_year_month", "delinquency_bucket", "ending_balance"
+    )

@@ -75,14 +75,13 @@ def write_landing(
     loans: DataFrame,
     panel: DataFrame,
     root: str,
-    files_per_month: int = 4,
     mode: str = "errorifexists",
 ) -> dict[str, str]:
     """Write the landing book as zstd Parquet, the panel partitioned by delivery month.
 
-    Each delivery month is spread over ``files_per_month`` writer tasks by a
-    hash of the loan id, so a month that holds a large share of the book (a
-    repeated delivery) does not land in one task.  Returns the written paths.
+    The panel is rebalanced by delivery month: adaptive execution splits a month
+    that holds a large share of the book (a repeated delivery) by its size and
+    joins small ones.  Returns the written paths.
     """
     paths = {
         "borrowers": table_path(root, "borrowers"),
@@ -92,9 +91,8 @@ def write_landing(
     writer_opts = {"compression": "zstd"}
     borrowers.write.mode(mode).options(**writer_opts).parquet(paths["borrowers"])
     loans.write.mode(mode).options(**writer_opts).parquet(paths["loans"])
-    salt = F.pmod(F.xxhash64("loan_id"), F.lit(files_per_month))
     (
-        panel.repartition(schemas.PANEL_PARTITION, salt)
+        panel.hint("rebalance", schemas.PANEL_PARTITION)
         .write.mode(mode)
         .options(**writer_opts)
         .partitionBy(schemas.PANEL_PARTITION)

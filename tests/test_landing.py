@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 from collections import Counter
 
-from _checks.sources import loads
 from loanlens.plans.book import LoanBook
+from loanlens.plans.landing import read_performance_months
 from loanlens.session import new_run_folder
 from loanlens.sources import landing
 
@@ -27,14 +27,15 @@ def test_landing_round_trip_keeps_every_row(spark, data_dir):
     assert len(os.listdir(os.path.join(out.replace("file:", ""), "monthly_performance.parquet"))) > 2
 
 
-def test_read_performance_months_reads_only_those_partitions(spark, data_dir):
-    root = os.path.join(data_dir, "odd")
-    df = loads.read_performance_months(spark, root)
+def test_chosen_months_open_no_other_partition(spark, data_dir):
+    book = LoanBook(spark, os.path.join(data_dir, "odd"), materialize=False)
+    out = new_run_folder(spark, "landing-test")
+    landing.write_landing(book.raw_borrowers, book.raw_loans, book.raw_panel, out)
+    months = ("2023-05", "2024-06")
+    df = read_performance_months(spark, out, months)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    filters = [line for line in plan.split("\n") if "PartitionFilters" in line]
-    assert filters, plan
-    pruned = filters[0].split("PartitionFilters:")[1].split("]")[0]
-    assert "report_year_month" in pruned and all(m in pruned for m in loads.MONTHS), pruned
-    raw = LoanBook(spark, root, materialize=False).raw_panel
-    expected = raw.filter(raw["report_year_month"].isin(*loads.MONTHS))
+    pruned = plan.split("PartitionFilters:")[1].split("]")[0]
+    assert all(m in pruned for m in months), plan
+    expected = book.raw_panel.filter(book.raw_panel["report_year_month"].isin(*months))
     assert multiset(df, df.columns) == multiset(expected, df.columns)
+    assert read_performance_months(spark, out, None).count() == book.raw_panel.count()
