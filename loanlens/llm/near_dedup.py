@@ -28,9 +28,9 @@ from loanlens.llm.texts import documents, saved
 HASHES = 126
 #: Largest part of a cluster, in documents and in shingles, that one side of a comparison holds.
 TILE_DOCUMENTS = 512
-TILE_SHINGLES = 1_000_000
+TILE_SHINGLES = 500_000
 #: Shingles of small clusters that one task compares together.
-BIN_SHINGLES = 2_000_000
+BIN_SHINGLES = 500_000
 
 
 def band_rows(percent: int, missed: float = 1e-4) -> int:

@@ -29,7 +29,7 @@ from loanlens.llm.texts import documents
 SEQUENCE = 2048
 END_ID = 1
 #: Text bytes per packing group: some thousand documents.
-GROUP_BYTES = 8_000_000
+GROUP_BYTES = 4_000_000
 
 #: The public split pattern of byte-level BPE vocabularies.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
