@@ -16,7 +16,6 @@ with the cluster.  Subpackages:
 ``operators``  staging, warehouse, risk, ECL, backtest, servicing, metrics,
                reports, quality checks and credit invariants
 ``plans``      jobs that read a landing folder and run the operators
-``streaming``  notes on why the product refreshes in batch
 """
 
 __version__ = "0.1.0"
