@@ -95,6 +95,8 @@ BACKTEST_DATES = (
     "2023-10-01",
 )
 BACKTEST_HORIZON_MONTHS = 12
+# Last months of the quarters between which the allowance is compared.
+QUARTER_END_MONTHS = tuple(f"{year}-{month:02d}-01" for year in (2022, 2023, 2024) for month in (3, 6, 9, 12))
 
 # Name of the probability-weighted allowance row.
 WEIGHTED_SCENARIO = "probability_weighted"

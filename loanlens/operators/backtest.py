@@ -152,17 +152,16 @@ def ecl_backtest(modeled: DataFrame, realized: DataFrame) -> DataFrame:
     )
 
 
-def backtest_summary(results: DataFrame) -> DataFrame:
-    """Totals, distinct loans, coverage and bias per segment and stage across dates."""
-    agg = results.groupBy(*SEGMENT, "stage").agg(
+def backtest_summary(results: DataFrame, by: Sequence[str] = (*SEGMENT, "stage")) -> DataFrame:
+    """Totals, distinct loans, coverage and bias across dates, per segment and stage unless ``by`` says otherwise."""
+    agg = results.groupBy(*by).agg(
         F.sum("modeled_ecl").alias("modeled_ecl_total"),
         F.sum("realized_loss").alias("realized_loss_total"),
         F.count_distinct("loan_id").cast("long").alias("loan_count"),
         F.count("*").cast("long").alias("snapshot_count"),
     )
     return agg.select(
-        *SEGMENT,
-        "stage",
+        *by,
         "modeled_ecl_total",
         "realized_loss_total",
         "loan_count",
@@ -174,6 +173,43 @@ def backtest_summary(results: DataFrame) -> DataFrame:
     )
 
 
+def stage_movement(modeled: DataFrame, payments: DataFrame, dates: Sequence[str] = vocab.QUARTER_END_MONTHS) -> DataFrame:
+    """Accounts and modelled ECL by stage at each date and at the date before, with the write-offs in between.
+
+    ``modeled`` is the modelled ECL at ``dates``.  Every account at a date counts
+    once; one that had no row at the date before has no ``from_stage``.
+    """
+    days = C.array_literal_dates(sorted(set(dates)))
+    by_date = Window.partitionBy("loan_id").orderBy("snapshot_date")
+    before = F.lag(F.struct("snapshot_date", "stage", "modeled_ecl")).over(by_date)
+    from_date = F.array_max(F.filter(days, lambda d: d < F.col("snapshot_date")))
+    moves = (
+        modeled.select("loan_id", "product_type", "snapshot_date", "stage", "modeled_ecl", from_date.alias("from_date"), before.alias("_was"))
+        .where("from_date IS NOT NULL")
+        .withColumn("_was", F.when(F.col("_was.snapshot_date") == F.col("from_date"), F.col("_was")))
+    )
+    next_date = F.array_min(F.filter(days, lambda d: d >= F.col("report_month")))
+    written_off = (
+        payments.where("principal_writeoff_amount != 0")
+        .groupBy("loan_id", next_date.alias("snapshot_date"))
+        .agg(F.sum("principal_writeoff_amount").alias("_writeoff"))
+    )
+    sums = moves.join(written_off, ["loan_id", "snapshot_date"], "left").groupBy(
+        "from_date",
+        F.col("snapshot_date").alias("to_date"),
+        "product_type",
+        F.col("_was.stage").alias("from_stage"),
+        F.col("stage").alias("to_stage"),
+    )
+    return sums.agg(
+        F.count("*").alias("loan_count"),
+        F.sum(F.coalesce("_was.modeled_ecl", F.lit(0.0))).alias("opening_ecl"),
+        F.sum("modeled_ecl").alias("closing_ecl"),
+        F.sum(F.col("modeled_ecl") - F.coalesce("_was.modeled_ecl", F.lit(0.0))).alias("ecl_change"),
+        F.coalesce(F.sum("_writeoff"), F.lit(0)).cast(DecimalType(18, 2)).alias("writeoff_amount"),
+    )
+
+
 BOOK_COVERAGE_BOUNDS = (0.5, 2.0)
 SEGMENT_COVERAGE_BOUNDS = (0.001, 100.0)
 SEGMENT_MIN_LOANS = 5

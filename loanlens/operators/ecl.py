@@ -116,6 +116,54 @@ def _fold_default_mass(matrix: F.Column, steps: int) -> F.Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(int(steps))), start, step)
 
 
+def delinquency_forecast(payments: DataFrame, matrix: DataFrame, months: int = 12) -> DataFrame:
+    """Expected accounts and balances per segment and bucket as the open book rolls forward month by month.
+
+    Each month moves them by the segment's transition probabilities; a bucket
+    that was never seen to move on loses what stands in it.
+    """
+    newest = F.max_by(F.struct(*SEGMENT, "delinquency_bucket", "loan_status", "ending_balance_amount"), "months_on_book")
+    open_loans = payments.groupBy("loan_id").agg(newest.alias("_now")).select("_now.*").where("loan_status = 'active'")
+    within = [F.col("delinquency_bucket") == b for b in vocab.BUCKETS]
+    balances = [F.coalesce(F.sum(F.when(w, F.col("ending_balance_amount"))), F.lit(0)).cast("double") for w in within]
+    start = open_loans.groupBy(*SEGMENT).agg(
+        F.array(*[F.count_if(w).cast("double") for w in within]).alias("accounts"), F.array(*balances).alias("balances")
+    )
+    moves = matrix.groupBy(*SEGMENT).agg(_matrix_column().alias("_m"))
+    stays = [[float(a == b == "default") for b in vocab.BUCKETS] for a in vocab.BUCKETS]
+    unseen = F.array(*[F.array(*[F.lit(p) for p in row]) for row in stays])
+    joined = C.null_safe_join(start, moves, SEGMENT, "left").withColumn("_m", F.coalesce("_m", unseen))
+
+    def month_by_month(first: str) -> F.Column:
+        def step(done, _):
+            held = F.element_at(done, -1)
+            return F.concat(
+                done,
+                F.array(
+                    F.array(
+                        *[
+                            sum((held[i] * F.col("_m")[i][j] for i in range(1, len(within))), held[0] * F.col("_m")[0][j])
+                            for j in range(len(within))
+                        ]
+                    )
+                ),
+            )
+
+        return F.aggregate(F.sequence(F.lit(1), F.lit(int(months))), F.array(F.col(first)), step)
+
+    rolled = joined.select(*SEGMENT, month_by_month("accounts").alias("_a"), month_by_month("balances").alias("_b"))
+    rolled = rolled.select(*SEGMENT, "_b", F.posexplode("_a").alias("months_ahead", "_accounts"))
+    buckets = [
+        F.struct(
+            F.lit(name).alias("delinquency_bucket"),
+            F.col("_accounts")[i].alias("expected_accounts"),
+            F.col("_b")[F.col("months_ahead")][i].alias("expected_balance"),
+        )
+        for i, name in enumerate(vocab.BUCKETS)
+    ]
+    return rolled.select(*SEGMENT, "months_ahead", F.inline(F.array(*buckets)))
+
+
 def markov_pd(
     matrix: DataFrame,
     horizon_short: int = vocab.PD_HORIZON_12M,
@@ -412,12 +460,15 @@ def allowance_rows(component_rows: DataFrame) -> DataFrame:
     """Scenario rows plus one probability-weighted row per loan (segment kept).
 
     The weighted ECL is the weighted sum of scenario ECLs, not the product
-    of weighted factors.
+    of weighted factors.  A loan's few scenario rows are gathered, so that the
+    chain behind them is planned once.
     """
     def wsum(c: str, scale: int, precision: int):
         return F.round(F.sum(F.col("scenario_weight") * F.col(c)), scale).cast(DecimalType(precision, scale))
 
-    weighted = component_rows.groupBy("loan_id").agg(
+    columns = [*COMPONENT_COLUMNS, *SEGMENT]
+    loans = component_rows.groupBy("loan_id").agg(
+        F.collect_list(F.struct(*columns)).alias("_scenarios"),
         F.first("as_of_date").alias("as_of_date"),
         F.first("ifrs9_stage").alias("ifrs9_stage"),
         F.first("pd_horizon").alias("pd_horizon"),
@@ -429,22 +480,10 @@ def allowance_rows(component_rows: DataFrame) -> DataFrame:
         F.first("is_terminal").alias("is_terminal"),
         F.first("product_type").alias("product_type"),
         F.first("score_band").alias("score_band"),
-    ).select(
-        "loan_id",
         F.lit(vocab.WEIGHTED_SCENARIO).alias("scenario_name"),
-        "as_of_date",
-        "ifrs9_stage",
-        "pd_horizon",
         F.lit(1).cast(DecimalType(10, 8)).alias("scenario_weight"),
-        "pd_rate",
-        "lgd_rate",
-        "ead_amount",
-        "discount_factor",
-        "ecl_amount",
-        "is_terminal",
-        *SEGMENT,
     )
-    return component_rows.unionByName(weighted)
+    return loans.select(F.inline(F.concat("_scenarios", F.array(F.struct(*columns)))))
 
 
 def ecl_summary(allowance: DataFrame) -> DataFrame:
@@ -462,3 +501,18 @@ def ecl_summary(allowance: DataFrame) -> DataFrame:
         F.col("_ecl").cast(DecimalType(18, 6)).alias("total_ecl_amount"),
         C.round_half_up(C.safe_ratio("_ecl", "_ead"), 6, 10).alias("coverage_rate"),
     )
+
+
+def reserves_by_product(allowance: DataFrame, lgd_parameters: DataFrame, ead_parameters: DataFrame) -> DataFrame:
+    """Probability-weighted exposure and allowance per product, beside its parameters and their source notes."""
+    totals = allowance.where(F.col("scenario_name") == vocab.WEIGHTED_SCENARIO).groupBy("product_type").agg(
+        F.count("*").alias("loan_count"),
+        F.sum("ead_amount").cast(DecimalType(28, 6)).alias("total_ead_amount"),
+        F.sum("ecl_amount").cast(DecimalType(28, 6)).alias("total_ecl_amount"),
+    )
+    coverage = C.round_half_up(C.safe_ratio("total_ecl_amount", "total_ead_amount"), 6, 10)
+    return (
+        totals.withColumn("coverage_rate", coverage)
+        .join(lgd_parameters.select("product_type", "lgd_rate", "lgd_source_note"), "product_type", "left")
+        .join(ead_parameters.select("product_type", "ccf_rate", "ccf_source_note"), "product_type", "left")
+    )

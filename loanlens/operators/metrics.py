@@ -171,6 +171,29 @@ def metric_by_loan_attribute(
     return default_rate(joined, by=(alias,))
 
 
+def payment_metrics_by_loan_attribute(
+    payments: DataFrame, attribute: str = "score_band", alias: str = "credit_tier"
+) -> DataFrame:
+    """Delinquency rate, yield and average balance by an attribute that the loan had at origination."""
+    sums = payments.groupBy(F.col(attribute).alias(alias)).agg(
+        F.count("*").alias("loan_months"),
+        F.count_if(C.is_delinquent("delinquency_bucket")).alias("delinquent_loan_months"),
+        F.sum("interest_charged_amount").cast(TOTAL).alias("interest_charged_total"),
+        F.sum("beginning_balance_amount").cast(TOTAL).alias("beginning_balance_total"),
+        F.sum("ending_balance_amount").alias("_ending"),
+    )
+    return sums.select(
+        alias,
+        "loan_months",
+        "delinquent_loan_months",
+        C.safe_ratio("delinquent_loan_months", "loan_months").alias("delinquency_rate"),
+        "interest_charged_total",
+        "beginning_balance_total",
+        C.safe_ratio("interest_charged_total", "beginning_balance_total").alias("portfolio_yield"),
+        C.safe_ratio("_ending", "loan_months").alias("avg_balance"),
+    )
+
+
 def metrics_table(originations: DataFrame, lifecycle: DataFrame, payments: DataFrame) -> DataFrame:
     """Metrics of different facts side by side per product, each aggregated on its own fact first."""
     o = origination_volume(originations, by=("product_type",))

@@ -58,6 +58,12 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def _broken_rules(df: DataFrame, rules: Sequence[tuple[str, F.Column]], *columns: str) -> DataFrame:
+    """``columns`` and the rule's name for each rule that a row breaks, in one pass over ``df``."""
+    names = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules]))
+    return df.select(*columns, F.explode(names).alias("rule"))
+
+
 # ------------------------------------------------------------ column tests
 
 
@@ -331,13 +337,12 @@ def check_milestone_order(lifecycle: DataFrame) -> DataFrame:
 
 def check_payment_rows(payments: DataFrame) -> DataFrame:
     """Negative closing balances, and rows both paid in full and missed while something was due."""
-    neg = payments.filter(F.col("ending_balance_amount") < 0).select(
-        "loan_id", "months_on_book", F.lit("negative_balance").alias("rule"), "ending_balance_amount"
-    )
-    both = payments.filter(
-        (F.col("scheduled_payment_amount") > 0) & F.col("is_paid_in_full") & F.col("is_missed_payment")
-    ).select("loan_id", "months_on_book", F.lit("paid_and_missed").alias("rule"), "ending_balance_amount")
-    return neg.unionByName(both)
+    rules = [
+        ("negative_balance", F.col("ending_balance_amount") < 0),
+        ("paid_and_missed", (F.col("scheduled_payment_amount") > 0) & F.col("is_paid_in_full") & F.col("is_missed_payment")),
+    ]
+    found = _broken_rules(payments, rules, "loan_id", "months_on_book", "ending_balance_amount")
+    return found.select("loan_id", "months_on_book", "rule", "ending_balance_amount")
 
 
 def check_principal_reconciliation(payments: DataFrame, originations: DataFrame, lifecycle: DataFrame, tolerance: float = 0.02) -> DataFrame:
@@ -375,29 +380,19 @@ def check_balance_identity(panel: DataFrame) -> DataFrame:
 
 def check_scd2(dim_borrower: DataFrame) -> DataFrame:
     """Borrowers without exactly one current row; non-rising valid_from; broken valid_to chain."""
-    cur = (
-        dim_borrower.groupBy("borrower_id")
-        .agg(F.count_if(F.col("_is_current")).alias("_n"))
-        .filter(F.col("_n") != 1)
-        .select("borrower_id", F.lit("current_count").alias("rule"), F.lit(None).cast("int").alias("version_number"))
-    )
-    w = Window.partitionBy("borrower_id").orderBy("version_number")
-    seq = dim_borrower.select(
-        "borrower_id",
-        "version_number",
-        "_valid_from",
-        "_valid_to",
-        F.lag("_valid_from").over(w).alias("_prev_from"),
-        F.lead("_valid_from").over(w).alias("_next_from"),
-        F.lead("version_number").over(w).alias("_next_v"),
-    )
-    vf = seq.filter(F.col("_prev_from").isNotNull() & ~(F.col("_valid_from") > F.col("_prev_from"))).select(
-        "borrower_id", F.lit("valid_from").alias("rule"), "version_number"
-    )
-    vt = seq.filter(F.col("_next_v").isNotNull() & ~F.col("_valid_to").eqNullSafe(F.col("_next_from"))).select(
-        "borrower_id", F.lit("valid_to").alias("rule"), "version_number"
-    )
-    return _union([cur, vf, vt])
+    borrower = Window.partitionBy("borrower_id")
+    w = borrower.orderBy("version_number")
+    first, previous = F.row_number().over(w) == 1, F.lag("_valid_from").over(w)
+    following = F.lead(F.struct("_valid_from")).over(w)
+    rules = [
+        ("current_count", first & (F.count_if("_is_current").over(borrower) != 1)),
+        ("valid_from", previous.isNotNull() & F.coalesce(F.col("_valid_from") <= previous, F.lit(True))),
+        ("valid_to", following.isNotNull() & ~F.col("_valid_to").eqNullSafe(following["_valid_from"])),
+    ]
+    judged = dim_borrower.select("borrower_id", "version_number", *[broken.alias(f"_{name}") for name, broken in rules])
+    found = _broken_rules(judged, [(name, F.col(f"_{name}")) for name, _ in rules], "borrower_id", "version_number")
+    version = F.when(F.col("rule") != "current_count", F.col("version_number"))
+    return found.select("borrower_id", "rule", version.alias("version_number"))
 
 
 def check_legal_transitions(events: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -413,17 +408,18 @@ def check_legal_transitions(events: DataFrame, spark: SparkSession | None = None
 def check_roll_rates(matrix: DataFrame) -> DataFrame:
     """Cells whose counts do not sum to at-risk, negative diagonals, NULL from buckets."""
     cell = SEGMENT + ["observation_period", "from_bucket"]
-    sums = (
-        matrix.groupBy(*cell)
-        .agg(F.sum("transition_loan_count").alias("_s"), F.max("at_risk_loan_count").alias("_a"), F.min("at_risk_loan_count").alias("_b"))
-        .filter((F.col("_s") != F.col("_a")) | (F.col("_a") != F.col("_b")))
-        .select(F.lit("sum").alias("rule"), *cell, F.lit(None).cast("string").alias("to_bucket"))
-    )
-    neg = matrix.filter((F.col("from_bucket") == F.col("to_bucket")) & (F.col("transition_loan_count") < 0)).select(
-        F.lit("negative_diagonal").alias("rule"), *cell, "to_bucket"
-    )
-    nul = matrix.filter(F.col("from_bucket").isNull()).select(F.lit("null_from").alias("rule"), *cell, "to_bucket")
-    return _union([sums, neg, nul])
+    moved = F.sum("transition_loan_count").over(Window.partitionBy(*cell))
+    most = F.max("at_risk_loan_count").over(Window.partitionBy(*cell))
+    least = F.min("at_risk_loan_count").over(Window.partitionBy(*cell))
+    first = F.row_number().over(Window.partitionBy(*cell).orderBy("to_bucket")) == 1
+    judged = matrix.select(*cell, "to_bucket", "transition_loan_count", (first & ((moved != most) | (most != least))).alias("_sum"))
+    rules = [
+        ("sum", F.col("_sum")),
+        ("negative_diagonal", (F.col("from_bucket") == F.col("to_bucket")) & (F.col("transition_loan_count") < 0)),
+        ("null_from", F.col("from_bucket").isNull()),
+    ]
+    found = _broken_rules(judged, rules, *cell, "to_bucket")
+    return found.select("rule", *cell, F.when(F.col("rule") != "sum", F.col("to_bucket")).alias("to_bucket"))
 
 
 VINTAGE_CELL = ["origination_cohort_quarter", *SEGMENT]
@@ -440,13 +436,11 @@ def check_vintage_monotonic(curve: DataFrame) -> DataFrame:
         F.lag("cumulative_default_count").over(w).alias("_pd"),
         F.lag("cumulative_prepayment_count").over(w).alias("_pp"),
     )
-    d = lagged.filter(F.col("cumulative_default_count") < F.col("_pd")).select(
-        *VINTAGE_CELL, "months_on_book", F.lit("defaults").alias("rule")
-    )
-    p = lagged.filter(F.col("cumulative_prepayment_count") < F.col("_pp")).select(
-        *VINTAGE_CELL, "months_on_book", F.lit("prepayments").alias("rule")
-    )
-    return d.unionByName(p)
+    rules = [
+        ("defaults", F.col("cumulative_default_count") < F.col("_pd")),
+        ("prepayments", F.col("cumulative_prepayment_count") < F.col("_pp")),
+    ]
+    return _broken_rules(lagged, rules, *VINTAGE_CELL, "months_on_book")
 
 
 def check_vintage_bounds(curve: DataFrame) -> DataFrame:
@@ -457,9 +451,7 @@ def check_vintage_bounds(curve: DataFrame) -> DataFrame:
         ("at_risk", F.col("loans_at_risk_count") < 0),
         ("prepayment_rate", rate.isNotNull() & ((rate < 0) | (rate > 1))),
     ]
-    return _union(
-        [curve.filter(cond).select(*VINTAGE_CELL, "months_on_book", F.lit(name).alias("rule")) for name, cond in rules]
-    )
+    return _broken_rules(curve, rules, *VINTAGE_CELL, "months_on_book")
 
 
 def check_prepayment_bounds(speed: DataFrame) -> DataFrame:
@@ -473,7 +465,7 @@ def check_prepayment_bounds(speed: DataFrame) -> DataFrame:
         ("cpr_formula", (smm > F.lit(0.001)) & (F.abs(cpr.cast("double") - formula) > F.lit(1e-5))),
     ]
     keys = ["origination_cohort_quarter", "product_type", "months_on_book"]
-    return _union([speed.filter(F.coalesce(cond, F.lit(False))).select(*keys, F.lit(n).alias("rule")) for n, cond in rules])
+    return _broken_rules(speed, rules, *keys)
 
 
 def check_ecl_bounds(allowance: DataFrame) -> DataFrame:
@@ -485,9 +477,7 @@ def check_ecl_bounds(allowance: DataFrame) -> DataFrame:
         ("ecl_above_ead", scenario & (F.col("ecl_amount") > F.col("ead_amount"))),
         ("pd_range", scenario & ((F.col("pd_rate") < 0) | (F.col("pd_rate") > 1))),
     ]
-    return _union(
-        [allowance.filter(F.coalesce(c, F.lit(False))).select("loan_id", "scenario_name", F.lit(n).alias("rule")) for n, c in rules]
-    )
+    return _broken_rules(allowance, rules, "loan_id", "scenario_name")
 
 
 def check_stage_horizon(allowance: DataFrame) -> DataFrame:
@@ -498,9 +488,7 @@ def check_stage_horizon(allowance: DataFrame) -> DataFrame:
         ("horizon", horizon),
         ("stage3_pd", (stage == 3) & (F.abs(F.col("pd_rate") - F.lit(1)) > F.lit(1e-4))),
     ]
-    return _union(
-        [allowance.filter(F.coalesce(c, F.lit(False))).select("loan_id", "scenario_name", F.lit(n).alias("rule")) for n, c in rules]
-    )
+    return _broken_rules(allowance, rules, "loan_id", "scenario_name")
 
 
 def check_sicr(staging: DataFrame, multiple: float = vocab.SICR_PD_MULTIPLE) -> DataFrame:
@@ -514,7 +502,7 @@ def check_sicr(staging: DataFrame, multiple: float = vocab.SICR_PD_MULTIPLE) ->
             (F.col("origination_pd") > 0) & ((F.col("pd_lifetime") / F.col("origination_pd")) > F.lit(float(multiple))),
         ),
     ]
-    return _union([s1.filter(F.coalesce(c, F.lit(False))).select("loan_id", F.lit(n).alias("rule")) for n, c in rules])
+    return _broken_rules(s1, rules, "loan_id")
 
 
 def check_origination_pd(staging: DataFrame, pd_terms: DataFrame) -> DataFrame:

@@ -85,10 +85,10 @@ def distinct_performance(staged: DataFrame) -> DataFrame:
     """One row per (loan_id, months_on_book).
 
     Rows that share a key are whole copies, so keeping any one of them is
-    exact.  Deduplicating on the key (rather than on every column) lets the
-    optimiser drop the columns a query never reads, so the panel scan reads
-    only those.  It hash-aggregates with a map-side step, so a repeated
-    delivery (however large) collapses before the shuffle instead of piling
-    onto one reducer, and it needs no sort.
+    exact.  Naming some columns (rather than all) lets the optimiser drop the
+    money columns that a query never reads.  The text columns are named beside
+    the key because only rows of fixed width can be kept in a hash aggregate;
+    otherwise Spark would sort the panel.  A repeated delivery collapses in the
+    map-side step, before the shuffle.
     """
-    return staged.dropDuplicates(["loan_id", "months_on_book"])
+    return staged.dropDuplicates(["loan_id", "months_on_book", "product_type", "delinquency_bucket", "loan_status"])

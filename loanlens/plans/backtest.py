@@ -38,6 +38,15 @@ def backtest_summary(spark: SparkSession, root: str, dates=vocab.BACKTEST_DATES)
     return LoanBook(spark, root).backtest_summary(dates)
 
 
+def backtest_summary_by_product(spark: SparkSession, root: str, dates=vocab.BACKTEST_DATES) -> DataFrame:
+    return bt.backtest_summary(LoanBook(spark, root).ecl_backtest_results(dates), by=["product_type"])
+
+
+def ecl_stage_movement(spark: SparkSession, root: str, dates=vocab.QUARTER_END_MONTHS) -> DataFrame:
+    book = LoanBook(spark, root)
+    return bt.stage_movement(book.modeled_ecl_backtest(dates), book.payments, dates)
+
+
 def backtest_acceptance(spark: SparkSession, root: str, dates=vocab.BACKTEST_DATES) -> DataFrame:
     return LoanBook(spark, root).backtest_acceptance(dates)
 

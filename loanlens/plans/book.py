@@ -295,7 +295,10 @@ class LoanBook:
     def ecl_backtest_results(self, dates=vocab.BACKTEST_DATES) -> DataFrame:
         return self._get(
             ("ecl_backtest_results", tuple(dates)),
-            lambda: backtest.ecl_backtest(self.modeled_ecl_backtest(dates), self.realized_loss(dates)),
+            lambda: backtest.ecl_backtest(
+                self.modeled_ecl_backtest(dates),
+                backtest.realized_loss(self.payments.where("principal_writeoff_amount != 0"), dates),
+            ),
         )
 
     def backtest_summary(self, dates=vocab.BACKTEST_DATES) -> DataFrame:

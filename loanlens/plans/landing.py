@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlens.operators import deliveries, warehouse
 from loanlens.plans.book import LoanBook
 from loanlens.session import new_run_folder
-from loanlens.sources import landing
+from loanlens.sources import landing, schemas
 
 
 def write_landing_book(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -34,3 +36,30 @@ def read_performance_months(
     return landing.read_performance(spark, root, months).select(
         "loan_id", "period", "report_month", "report_year_month", "delinquency_bucket", "ending_balance"
     )
+
+
+def take_in_deliveries(spark: SparkSession, root: str, fact_root: str | None = None) -> DataFrame:
+    """Add each panel delivery to the payment fact, oldest first, and return the ledger of deliveries.
+
+    The fact lies under ``fact_root`` (a new folder by default), one partition per
+    delivery.  Deliveries that are there already add nothing, so a run that
+    stopped can be repeated over the same folder.
+    """
+    book = LoanBook(spark, root)
+    fact_root = fact_root or new_run_folder(spark, "payments")
+    loans = book.loans
+    months = sorted(r[0] for r in book.raw_panel.select(schemas.PANEL_PARTITION).distinct().collect())
+    schema = warehouse.fct_payment(warehouse.payment_rows(book.panel, loans)).schema
+    schema = schema.add(schemas.PANEL_PARTITION, "string")
+
+    def held() -> DataFrame | None:
+        try:
+            return spark.read.schema(schema).parquet(fact_root)
+        except AnalysisException:
+            return None
+
+    for month in months:
+        delivery = landing.read_performance(spark, root, [month])
+        rows = deliveries.new_payments(delivery, loans, held())
+        landing.write_table(rows, f"{fact_root}/{schemas.PANEL_PARTITION}={month}", mode="append")
+    return deliveries.delivery_ledger(book.raw_panel, loans, held())

@@ -51,6 +51,10 @@ def default_rate_by_credit_tier(spark: SparkSession, root: str, out: str | None
     return written
 
 
+def payment_metrics_by_credit_tier(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.payment_metrics_by_loan_attribute(LoanBook(spark, root, materialize=False).fct_payment)
+
+
 def default_rate_by_vintage(spark: SparkSession, root: str) -> DataFrame:
     """Default rate per origination quarter and product: how each vintage has performed so far."""
     return metrics.default_rate(

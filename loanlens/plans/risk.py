@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.functions import vocab
-from loanlens.operators import risk
+from loanlens.operators import calibration, ecl, quality, risk
+from loanlens.plans.backtest import require_valid
 from loanlens.plans.book import LoanBook
+from loanlens.session import new_run_folder
+from loanlens.sources import landing
 
 
 def roll_rate_at_risk(spark: SparkSession, root: str, period_months: int = 1) -> DataFrame:
@@ -84,3 +87,44 @@ def ecl_allowance(spark: SparkSession, root: str, discounting: bool = False) ->
 
 def ecl_summary(spark: SparkSession, root: str, discounting: bool = False) -> DataFrame:
     return LoanBook(spark, root).ecl_summary(discounting)
+
+
+def ecl_allowance_discounted(spark: SparkSession, root: str) -> DataFrame:
+    """The allowance in present value."""
+    return LoanBook(spark, root).ecl_allowance(discounting=True)
+
+
+def delinquency_forecast(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
+    book = LoanBook(spark, root)
+    return ecl.delinquency_forecast(book.payments, book.transition_matrix, months)
+
+
+def calibrate_originations(spark: SparkSession, root: str) -> DataFrame:
+    book = LoanBook(spark, root, materialize=False)
+    return calibration.calibrate_originations(book.borrowers, book.loans)
+
+
+def calibrate_payment_behaviour(spark: SparkSession, root: str) -> DataFrame:
+    return calibration.calibrate_payment_behaviour(LoanBook(spark, root, materialize=False).fct_payment)
+
+
+def ecl_report_from_parameter_files(spark: SparkSession, root: str, parameter_root: str | None = None) -> DataFrame:
+    """Reserves per product from parameters kept as CSV files, one folder or file per table in ``parameter_root``.
+
+    Without ``parameter_root`` the book's own parameter tables are first written as such files.
+    Stops on a malformed line and on parameters that break their rules.
+    """
+    if parameter_root is None:
+        parameter_root = new_run_folder(spark, "parameters")
+        for name, table in landing.read_parameters(spark, root).items():
+            landing.write_parameter_csv(table, f"{parameter_root}/{name}.csv")
+    book = LoanBook(spark, root)
+    for key, name in {
+        "lgd": "ecl_lgd_parameters",
+        "ead": "ecl_ead_parameters",
+        "scenarios": "ecl_scenario_weights",
+        "watchlist": "ecl_watchlist",
+    }.items():
+        book.adopt(key, landing.read_parameter_csv(spark, f"{parameter_root}/{name}.csv", name))
+    require_valid(quality.validate_parameters(book.scenarios, book.lgd_parameters, book.ead_parameters))
+    return ecl.reserves_by_product(book.allowance_rows(), book.lgd_parameters, book.ead_parameters)

@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from loanlens.sources import schemas
 
 
+#: A header row, and quotes doubled inside quoted text.
+CSV_TEXT = {"header": True, "escape": '"'}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -61,13 +65,21 @@ def read_parameters(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def read_parameter_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A parameter table kept as CSV with a header; a header-only file is empty."""
-    return (
-        spark.read.schema(schemas.PARAMETERS[name])
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    """A parameter table kept as CSV with a header; a header-only file is empty.
+
+    Notes may hold commas, quotes and line breaks, and an empty one stays empty.
+    A malformed line, or a header with other names, stops the run.
+    """
+    schema = schemas.PARAMETERS[name]
+    table = spark.read.schema(schema).options(**CSV_TEXT, mode="FAILFAST", multiLine=True, enforceSchema=False).csv(path)
+    return table.fillna("", subset=[c for c in schema.names if c.endswith("_source_note")])
+
+
+def write_parameter_csv(table: DataFrame, path: str) -> str:
+    """Write a parameter table as one CSV file that :func:`read_parameter_csv` reads back unchanged."""
+    options = {**CSV_TEXT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    table.coalesce(1).write.options(**options).csv(path)
+    return path
 
 
 def write_landing(
