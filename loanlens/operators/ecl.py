@@ -368,8 +368,8 @@ def discount_factor(
 ) -> F.Column:
     """1 when off; else 1 / (1 + rate/12)^n with the base rounded to 8 places.
 
-    n is 6 in Stage 1, otherwise max(1, term - MOB) / 2, cards using a
-    behavioural term of 24 months.
+    n is 6 in Stage 1, otherwise max(1, term - MOB) / 2; a loan without a
+    term, as most cards are, counts with a behavioural one of 24 months.
     """
     if not enabled:
         return F.lit(1.0)

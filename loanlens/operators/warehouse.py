@@ -141,6 +141,23 @@ PAYMENT_COLUMNS = [
     "is_missed_payment",
 ]
 
+# What staging, the loss models and the backtest read of the payment rows.
+RISK_COLUMNS = [
+    "loan_id",
+    "months_on_book",
+    "report_month",
+    "product_type",
+    "score_band",
+    "beginning_balance_amount",
+    "ending_balance_amount",
+    "credit_limit_amount",
+    "principal_writeoff_amount",
+    "recovery_amount",
+    "delinquency_bucket",
+    "loan_status",
+    "is_prepayment",
+]
+
 
 def payment_rows(panel: DataFrame, loans: DataFrame) -> DataFrame:
     """Panel rows of known accounts with the loan's attributes attached.

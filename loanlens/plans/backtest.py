@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.functions import vocab
 from loanlens.operators import backtest as bt
 from loanlens.operators import quality
-from loanlens.plans.book import LoanBook
+from loanlens.plans.book import risk_book
 from loanlens.session import new_run_folder
 from loanlens.sources import landing
 
@@ -17,38 +17,38 @@ log = logging.getLogger(__name__)
 
 
 def portfolio_snapshots(spark: SparkSession, root: str, dates=vocab.BACKTEST_DATES) -> DataFrame:
-    return LoanBook(spark, root).portfolio_snapshots(dates)
+    return risk_book(spark, root).portfolio_snapshots(dates)
 
 
 def modeled_ecl_backtest(spark: SparkSession, root: str, dates=vocab.BACKTEST_DATES) -> DataFrame:
-    return LoanBook(spark, root).modeled_ecl_backtest(dates)
+    return risk_book(spark, root).modeled_ecl_backtest(dates)
 
 
 def realized_loss(
     spark: SparkSession, root: str, dates=vocab.BACKTEST_DATES, horizon_months: int = vocab.BACKTEST_HORIZON_MONTHS
 ) -> DataFrame:
-    return LoanBook(spark, root).realized_loss(dates, horizon_months)
+    return risk_book(spark, root).realized_loss(dates, horizon_months)
 
 
 def ecl_backtest_results(spark: SparkSession, root: str, dates=vocab.BACKTEST_DATES) -> DataFrame:
-    return LoanBook(spark, root).ecl_backtest_results(dates)
+    return risk_book(spark, root).ecl_backtest_results(dates)
 
 
 def backtest_summary(spark: SparkSession, root: str, dates=vocab.BACKTEST_DATES) -> DataFrame:
-    return LoanBook(spark, root).backtest_summary(dates)
+    return risk_book(spark, root).backtest_summary(dates)
 
 
 def backtest_summary_by_product(spark: SparkSession, root: str, dates=vocab.BACKTEST_DATES) -> DataFrame:
-    return bt.backtest_summary(LoanBook(spark, root).ecl_backtest_results(dates), by=["product_type"])
+    return bt.backtest_summary(risk_book(spark, root).ecl_backtest_results(dates), by=["product_type"])
 
 
 def ecl_stage_movement(spark: SparkSession, root: str, dates=vocab.QUARTER_END_MONTHS) -> DataFrame:
-    book = LoanBook(spark, root)
+    book = risk_book(spark, root)
     return bt.stage_movement(book.modeled_ecl_backtest(dates), book.payments, dates)
 
 
 def backtest_acceptance(spark: SparkSession, root: str, dates=vocab.BACKTEST_DATES) -> DataFrame:
-    return LoanBook(spark, root).backtest_acceptance(dates)
+    return risk_book(spark, root).backtest_acceptance(dates)
 
 
 class ParameterError(ValueError):
@@ -72,7 +72,7 @@ def ecl_backtest_report(
     ``out`` (a new folder under the checkpoint folder by default).  Returns
     the summary as written.
     """
-    book = LoanBook(spark, root)
+    book = risk_book(spark, root)
     violations = quality.validate_parameters(book.scenarios, book.lgd_parameters, book.ead_parameters)
     require_valid(violations)
     out = out or new_run_folder(spark, "backtest")

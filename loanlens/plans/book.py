@@ -14,7 +14,7 @@ reads that copy instead of recomputing it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,12 +34,18 @@ class LoanBook:
     segment and bucket) is always written: it is joined to every account by
     broadcast, and its size is checked first, which must not recompute the
     whole PD chain.
+
+    ``payment_columns`` limits the payment rows to what the book's user needs;
+    other columns are then neither read nor written.
     """
 
-    def __init__(self, spark: SparkSession, root: str, materialize: bool = True):
+    def __init__(
+        self, spark: SparkSession, root: str, materialize: bool = True, payment_columns: Sequence[str] = ("*",)
+    ):
         self.spark = spark
         self.root = root
         self.materialize = materialize
+        self.payment_columns = payment_columns
         self._tables: dict[tuple, DataFrame] = {}
 
     def _shared(self, df: DataFrame) -> DataFrame:
@@ -137,7 +143,10 @@ class LoanBook:
 
     @property
     def payments(self) -> DataFrame:
-        return self._get(("payments",), lambda: self._shared(warehouse.payment_rows(self.panel, self.loans)))
+        return self._get(
+            ("payments",),
+            lambda: self._shared(warehouse.payment_rows(self.panel, self.loans).select(*self.payment_columns)),
+        )
 
     @property
     def fct_payment(self) -> DataFrame:
@@ -308,3 +317,8 @@ class LoanBook:
 
     def backtest_acceptance(self, dates=vocab.BACKTEST_DATES) -> DataFrame:
         return backtest.backtest_acceptance(self.backtest_summary(dates))
+
+
+def risk_book(spark: SparkSession, root: str) -> LoanBook:
+    """A book for loss models and backtests, whose shared payment rows hold only the columns these read."""
+    return LoanBook(spark, root, payment_columns=warehouse.RISK_COLUMNS)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators import quality as q
-from loanlens.plans.book import LoanBook
+from loanlens.plans.book import LoanBook, risk_book
 from loanlens.session import new_run_folder
 from loanlens.sources import landing, schemas
 
@@ -113,28 +113,28 @@ def check_prepayment_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_ecl_bounds(spark: SparkSession, root: str) -> DataFrame:
-    return q.check_ecl_bounds(LoanBook(spark, root).ecl_allowance())
+    return q.check_ecl_bounds(risk_book(spark, root).ecl_allowance())
 
 
 def check_stage_horizon(spark: SparkSession, root: str) -> DataFrame:
-    return q.check_stage_horizon(LoanBook(spark, root).ecl_allowance())
+    return q.check_stage_horizon(risk_book(spark, root).ecl_allowance())
 
 
 def check_sicr(spark: SparkSession, root: str) -> DataFrame:
-    return q.check_sicr(LoanBook(spark, root).ifrs9_staging())
+    return q.check_sicr(risk_book(spark, root).ifrs9_staging())
 
 
 def check_origination_pd(spark: SparkSession, root: str) -> DataFrame:
-    b = LoanBook(spark, root)
+    b = risk_book(spark, root)
     return q.check_origination_pd(b.ifrs9_staging(), b.pd_term_structure)
 
 
 def check_weighted_ecl(spark: SparkSession, root: str) -> DataFrame:
-    return q.check_weighted_ecl(LoanBook(spark, root).ecl_allowance())
+    return q.check_weighted_ecl(risk_book(spark, root).ecl_allowance())
 
 
 def gate_stage_ecl_positive(spark: SparkSession, root: str) -> DataFrame:
-    return q.gate_stage_ecl_positive(LoanBook(spark, root).ecl_summary())
+    return q.gate_stage_ecl_positive(risk_book(spark, root).ecl_summary())
 
 
 def gate_referential_integrity(spark: SparkSession, root: str) -> DataFrame:

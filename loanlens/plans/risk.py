@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.functions import vocab
 from loanlens.operators import calibration, ecl, quality, risk
 from loanlens.plans.backtest import require_valid
-from loanlens.plans.book import LoanBook
+from loanlens.plans.book import LoanBook, risk_book
 from loanlens.session import new_run_folder
 from loanlens.sources import landing
 
@@ -60,13 +60,13 @@ def vintage_lifetime_pd(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pd_term_structure(spark: SparkSession, root: str) -> DataFrame:
-    return LoanBook(spark, root).pd_term_structure
+    return risk_book(spark, root).pd_term_structure
 
 
 def ifrs9_staging(
     spark: SparkSession, root: str, multiple: float = vocab.SICR_PD_MULTIPLE, delta: float = vocab.SICR_PD_DELTA
 ) -> DataFrame:
-    return LoanBook(spark, root).ifrs9_staging(multiple, delta)
+    return risk_book(spark, root).ifrs9_staging(multiple, delta)
 
 
 def ead_by_loan(spark: SparkSession, root: str) -> DataFrame:
@@ -78,24 +78,24 @@ def lgd_by_loan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ecl_components(spark: SparkSession, root: str, discounting: bool = False) -> DataFrame:
-    return LoanBook(spark, root).ecl_components(discounting)
+    return risk_book(spark, root).ecl_components(discounting)
 
 
 def ecl_allowance(spark: SparkSession, root: str, discounting: bool = False) -> DataFrame:
-    return LoanBook(spark, root).ecl_allowance(discounting)
+    return risk_book(spark, root).ecl_allowance(discounting)
 
 
 def ecl_summary(spark: SparkSession, root: str, discounting: bool = False) -> DataFrame:
-    return LoanBook(spark, root).ecl_summary(discounting)
+    return risk_book(spark, root).ecl_summary(discounting)
 
 
 def ecl_allowance_discounted(spark: SparkSession, root: str) -> DataFrame:
     """The allowance in present value."""
-    return LoanBook(spark, root).ecl_allowance(discounting=True)
+    return risk_book(spark, root).ecl_allowance(discounting=True)
 
 
 def delinquency_forecast(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
-    book = LoanBook(spark, root)
+    book = risk_book(spark, root)
     return ecl.delinquency_forecast(book.payments, book.transition_matrix, months)
 
 
@@ -118,7 +118,7 @@ def ecl_report_from_parameter_files(spark: SparkSession, root: str, parameter_ro
         parameter_root = new_run_folder(spark, "parameters")
         for name, table in landing.read_parameters(spark, root).items():
             landing.write_parameter_csv(table, f"{parameter_root}/{name}.csv")
-    book = LoanBook(spark, root)
+    book = risk_book(spark, root)
     for key, name in {
         "lgd": "ecl_lgd_parameters",
         "ead": "ecl_ead_parameters",
