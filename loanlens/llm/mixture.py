@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.texts import WORD, documents, saved, word_count
 
-KEY_RANGES = 1024
+#: Fewest bits of the key that name its range, and the rows of a whole table that may share a range.
+RANGE_BITS = 10
+RANGE_ROWS = 50_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), passes: int = 3) -> DataFrame:
@@ -44,7 +46,14 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), passe
     )
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), passes: int = 3, seed: int = 17) -> DataFrame:
+def range_bits(rows: int) -> int:
+    """Key bits that keep each range of a table of ``rows`` rows small enough to sort in one task."""
+    return max(RANGE_BITS, (rows // RANGE_ROWS).bit_length())
+
+
+def mix(
+    docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), passes: int = 3, seed: int = 17, bits: int = RANGE_BITS
+) -> DataFrame:
     """Words that the mix takes of each document.
 
     ``docs`` has ``doc_id``, ``source``, ``size`` (words, long) and any other
@@ -52,32 +61,32 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), passes: int = 3,
     ``taken`` is up to ``passes`` times ``size``; one document per source may be
     taken in part, to meet the rounded target exactly.  The order depends only
     on ``doc_id`` and ``seed``, so reruns agree.  Documents of size 0 take 0.
+    Each source is sorted in ``2 ** bits`` ranges; the result is the same for any number.
     """
     key = F.xxhash64(F.col("doc_id"), F.lit(seed))
-    span = F.shiftrightunsigned(key, 64 - (KEY_RANGES.bit_length() - 1)).cast("int")
-    keyed = docs.withColumn("_key", key).withColumn("_span", span)
+    part = F.to_json(F.struct("source"))  # never null, so the join below finds rows where the window left them
+    keyed = docs.withColumns({"_key": key, "_span": F.shiftrightunsigned(key, 64 - bits).cast("int"), "_part": part})
 
     spans = keyed.groupBy("source", "_span").agg(F.sum("size").alias("_span_size"))
     targets = source_targets(spans.groupBy("source").agg(F.sum("_span_size").alias("source_size")), weights, passes)
     earlier = Window.partitionBy("source").orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
     starts = spans.select(
         F.col("source").alias("_source"),
-        F.col("_span").alias("_of_span"),
+        part.alias("_part"),
+        "_span",
         F.coalesce(F.sum("_span_size").over(earlier), F.lit(0)).alias("_before_span"),
     )
-    starts = starts.join(targets, starts["_source"].eqNullSafe(targets["source"])).drop("source")
+    starts = starts.join(targets, starts["_source"].eqNullSafe(targets["source"])).drop("source", "_source")
 
-    within = Window.partitionBy("source", "_span").orderBy("_key", "doc_id", "size")
+    within = Window.partitionBy("_part", "_span").orderBy("_key", "doc_id", "size")
     ordered = keyed.withColumn("_through", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)))
-    joined = ordered.join(
-        starts, ordered["source"].eqNullSafe(starts["_source"]) & (ordered["_span"] == starts["_of_span"])
-    )
+    joined = ordered.join(starts, ["_part", "_span"])
     budget = F.round("target").cast("long")
     full_passes = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0).cast("long")
     before = F.col("_before_span") + F.col("_through") - F.col("size")
-    part = F.least(F.col("size"), F.greatest(F.lit(0), budget - full_passes * F.col("source_size") - before))
-    return joined.withColumn("taken", full_passes * F.col("size") + part).drop(
-        "_key", "_span", "_through", "_source", "_of_span", "_before_span"
+    rest = F.least(F.col("size"), F.greatest(F.lit(0), budget - full_passes * F.col("source_size") - before))
+    return joined.withColumn("taken", full_passes * F.col("size") + rest).drop(
+        "_key", "_span", "_part", "_through", "_before_span"
     )
 
 
@@ -88,7 +97,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), passe
     then joined by single blanks.
     """
     rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("doc"))
-    taken = mix(rows, weights, passes).where("taken > 0")
+    taken = mix(rows, weights, passes, bits=range_bits(docs.count())).where("taken > 0")
     copies = taken.withColumn("left", F.explode(F.expr("sequence(taken, 1, -size)")))
     words = F.regexp_extract_all("doc.text", F.lit(f"({WORD})"))
     cut = F.array_join(F.slice(words, 1, F.col("left").cast("int")), " ")
@@ -98,5 +107,5 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), passe
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words taken of every document when sources share the corpus by weights 1, 2, 3 in turn."""
-    sized = documents(spark, folder).select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    return mix(saved(sized)).select("doc_id", "size", "source_size", "target", "taken")
+    sized = saved(documents(spark, folder).select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    return mix(sized, bits=range_bits(sized.count())).select("doc_id", "size", "source_size", "target", "taken")

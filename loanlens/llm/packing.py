@@ -135,8 +135,8 @@ def first_fit_decreasing(sizes: np.ndarray, room: int) -> tuple[np.ndarray, np.n
 def pack(pieces: DataFrame, groups: int, length: int = SEQUENCE) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of at most ``length`` tokens; all columns stay.
 
-    Pieces are dealt to ``groups`` at random by document and start, and each
-    group is packed alone.  Reruns agree.  Free room at a sequence's end is padding.
+    Pieces are dealt to ``groups`` at random by document, start and content, and
+    each group is packed alone.  Reruns agree.  Free room at a sequence's end is padding.
     """
 
     def run(group: pa.Table) -> pa.Table:
@@ -150,7 +150,7 @@ def pack(pieces: DataFrame, groups: int, length: int = SEQUENCE) -> DataFrame:
         )
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start", F.lit("pack")), F.lit(groups)))
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32", F.lit("pack")), F.lit(groups)))
     return dealt.groupBy("_group").applyInArrow(run, f"{schema}, sequence_id long, offset long")
 
 

@@ -3,8 +3,10 @@
 1. Every document's text is an index of non-overlapping blocks of ten words, and
    every rolling window of ten words probes it.  Any repeat of twenty words
    holds a whole block of its earlier occurrence, so no repeat escapes.
-2. Around the hits, windows of twenty words are compared exactly.  Windows that
-   also start earlier overlap and abut, and together they are the maximal repeats.
+2. Around the hits, windows of twenty words are compared by a 64-bit hash, each
+   within one of many ranges that a second hash chooses: in 100 TB of text less
+   than one false match is to be expected.  Windows that also start earlier
+   overlap and abut, and together they are the maximal repeats.
 3. Words under such windows are removed.
 
 Hashes travel in packed arrays, one row for each slice of text and range of hash

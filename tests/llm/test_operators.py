@@ -171,6 +171,21 @@ def test_targets_stop_at_the_cap_and_share_the_rest(spark):
     assert targets == {"a": 234.0, "b": 30.0, "c": 702.0, None: 234.0}
 
 
+def test_mix_is_the_same_for_any_number_of_ranges(spark):
+    """A third of the rows have no source, and some ids repeat."""
+    rows = [(i // 2 if i % 10 == 0 else i, ["a", "b", None][i % 3], i % 17) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    few, many = (sorted(map(tuple, mixture.mix(docs, bits=bits).collect()), key=str) for bits in (1, 14))
+    assert few == many and len(few) == 600
+    assert mixture.range_bits(0) == mixture.RANGE_BITS < mixture.range_bits(10**10)
+
+
+def test_packing_spreads_documents_without_id(spark):
+    docs = spark.createDataFrame([(None, f"text {i}") for i in range(200)], "doc_id long, text string")
+    packed = packing.pack(packing.tokenised_pieces(docs, packing.default_tokenizer()), groups=8)
+    assert packed.select((packed["sequence_id"] % 8).alias("group")).distinct().count() == 8
+
+
 def test_mixed_documents_hold_the_taken_words(spark, odd_folder):
     docs = spark.read.parquet(f"{odd_folder}/documents.parquet")
     mixed = mixture.mixed_documents(docs)
