@@ -194,7 +194,9 @@ def window_slices(ranges: int):
                 order = np.lexsort((places, docs, hashes))
                 new = np.ones(len(order), bool)
                 new[1:] = hashes[order][1:] != hashes[order][:-1]
-                later = order[~new]
+                least = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+                # A row that comes twice is one document, so the same place in it is no repeat.
+                later = order[~new & ((docs[order] != docs[least]) | (places[order] != places[least]))]
                 later = later[np.lexsort((places[later], docs[later]))]
                 kept = order[new]
                 target = (textscan.mix(target[kept]) % np.uint64(ranges)).astype(np.int32)

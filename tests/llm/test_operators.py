@@ -131,6 +131,14 @@ def test_passages_match_a_scan_in_order(spark, odd_folder, odd_rows):
     assert any(removed for _, removed, _ in expected.values())
 
 
+def test_a_repeated_row_keeps_its_words(spark):
+    """Both rows lie in one slice; only the passage that comes twice in the text itself goes."""
+    text = " ".join(f"w{i % 70}" for i in range(100))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, "x " + text)], "doc_id long, text string").coalesce(1)
+    rows = substring_dedup.remove_repeats(docs).collect()
+    assert sorted((r["doc_id"], r["n_removed"]) for r in rows) == [(1, 30), (1, 30), (2, 100)]
+
+
 def test_word_statistics_match_plain_counts(spark, odd_folder, odd_rows):
     rows = {r["doc_id"]: r for r in outliers.judge_documents(spark, odd_folder).collect()}
     for doc_id, text, *_ in odd_rows:
