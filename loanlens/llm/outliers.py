@@ -1,8 +1,8 @@
 """Quality rules by robust multivariate outliers.
 
 Word statistics of each document become a vector.  For every language and
-source, the minimum-covariance-determinant method finds the three quarters of
-the documents that lie closest together; their mean and covariance measure how
+source, the minimum-covariance-determinant method finds the half of the
+documents that lie closest together, so that bad ones may be nearly as many; their mean and covariance measure how
 far each document is from the bulk.  Documents beyond the cut are rejected.
 
 Everything is a DataFrame expression.  The covariance is kept as its Cholesky
@@ -25,7 +25,7 @@ SYMBOLS = "#*$%&|<>"
 
 #: The vector's parts and the least spread that each may have, in its own unit.
 PARTS = {"length": 0.5, "word_size": 0.25, "symbols": 0.25, "line_copies": 0.1, "word_copies": 0.1}
-CORE = 0.75
+CORE = 0.5
 MEDIAN_CHI2 = 4.3515  # median of the chi-square distribution with five degrees of freedom
 
 
@@ -139,7 +139,7 @@ def robust_distances(rows: DataFrame, steps: int = 4) -> DataFrame:
     """Add ``_d2`` under the minimum-covariance-determinant estimate of each ``_group``.
 
     The start is each part's median and median deviation.  Every step keeps the
-    closest three quarters of a group and measures anew from their mean and
+    closest half of a group and measures anew from their mean and
     covariance, which never raises the determinant.  The last distances are
     scaled so that each group's median is that of a normal distribution.
     """

@@ -160,6 +160,15 @@ def test_outliers_are_rejected(spark):
     assert kept == set(range(300))
 
 
+def test_copies_of_a_bad_text_do_not_hide_each_other(spark):
+    """A third of the group is one text of symbols, made up for the test."""
+    rows = [(i, " ".join(f"word{(i * 7 + j * j) % 997}" for j in range(80 + i % 40)), "en", "web") for i in range(300)]
+    rows += [(1000 + i, " ".join(f"w{j}$$##" for j in range(90)), "en", "web") for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r["doc_id"] for r in outliers.judge(docs).where("kept").collect()}
+    assert kept == set(range(300))
+
+
 def test_mix_meets_targets(spark, odd_folder):
     rows = mixture.mix_documents(spark, odd_folder).collect()
     assert rows[0].asDict().keys() == {"doc_id", "size", "source_size", "target", "taken"}
