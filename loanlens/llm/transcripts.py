@@ -36,26 +36,37 @@ SIGNS = (4, 4, 2, 2)
 STATES = 2 * len(ROLES)  # state = 2 * role + 1 if the line goes on with a turn
 
 
+@dataclass
+class Line:
+    """A line as written, the blank lines before it, and its speaker marker: length and role, if any."""
+
+    text: str
+    blanks: list[str]
+    marked: int = 0
+    speaker: int | None = None
+
+
 @dataclass
 class Transcript:
-    lines: list[str]
+    lines: list[Line]
     signs: np.ndarray
 
 
 def read(text: str | None) -> Transcript:
-    """Non-blank lines without their markers, and what each line shows."""
-    lines, signs, blank = [], [], 0
+    """Non-blank lines, and what each line shows."""
+    lines, signs, blanks = [], [], []
     for line in (text or "").split("\n"):
         if not line.strip():
-            blank = 1
+            blanks.append(line)
             continue
         found = MARKER.match(line)
-        marker = 1 + ROLE_OF[found[1].lower()] if found else 0
-        rest = line[found.end() :] if found else line
+        own = Line(line, blanks, found.end(), ROLE_OF[found[1].lower()]) if found else Line(line, blanks)
+        marker = 1 + own.speaker if found else 0
+        rest = line[own.marked :]
         size = (len(rest) > 60) + (len(rest) > 200) + (len(rest) > 600)
-        signs.append(np.ravel_multi_index((marker, size, int(rest.rstrip().endswith("?")), blank), SIGNS))
-        lines.append(rest)
-        blank = 0
+        signs.append(np.ravel_multi_index((marker, size, int(rest.rstrip().endswith("?")), int(bool(blanks))), SIGNS))
+        lines.append(own)
+        blanks = []
     return Transcript(lines, np.array(signs, np.int64))
 
 
@@ -120,14 +131,18 @@ def refine(texts: list[str | None], rounds: int = 4, prior: float = 20.0) -> Spe
 
 
 def turns_of(text: str | None, model: SpeakerModel) -> list[tuple[str, str]]:
-    """Role and text of each turn; a turn's lines are joined by line feeds."""
+    """Role and text of each turn, with the blank lines inside it.
+
+    Only a marker that opens a turn and names its speaker is left out; elsewhere
+    such words belong to the message.
+    """
     transcript, turns = read(text), []
     for line, state in zip(transcript.lines, model.decode(transcript.signs).tolist(), strict=True):
         role = ROLES[state // 2]
         if state % 2 and turns and turns[-1][0] == role:
-            turns[-1] = (role, f"{turns[-1][1]}\n{line}")
+            turns[-1] = (role, "\n".join([turns[-1][1], *line.blanks, line.text]))
         else:
-            turns.append((role, line))
+            turns.append((role, line.text[line.marked :] if line.speaker == state // 2 else line.text))
     return turns
 
 

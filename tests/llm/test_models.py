@@ -69,3 +69,17 @@ def test_transcripts_with_and_without_markers(spark):
     chats = {r["conv_id"]: r["chat"] for r in parsed}
     assert "<|assistant|>\nFine.\nThanks.\n<|end|>" in chats[1] and chats[3] == ""
     assert chats[5].count("<|end|>") == 2
+
+
+def test_messages_keep_blank_lines_and_words_like_markers():
+    # Made-up chat for the test.
+    said = [
+        ("user", "Please check this.\nContext: a small shop"),
+        ("assistant", "def f():\n    a = 1\n  \n\n    return a"),
+        ("user", "Is it?"),
+        ("assistant", "Yes.\nA: is a label"),
+        ("user", "Good?"),
+        ("assistant", "Fine."),
+    ]
+    text = "\n\n".join(f"{role.title()}: {words}" for role, words in said)
+    assert transcripts.turns_of(text, transcripts.first_model()) == said
