@@ -13,7 +13,7 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -37,6 +37,16 @@ LOOKAHEAD = r"\s+(?!\S)|"
 SPACES = re.compile(r"\s\s")
 
 
+def printed_bytes() -> dict[str, int]:
+    """The byte behind each character of a byte-level vocabulary file.
+
+    Such files write a byte that prints as itself and the others as characters from 256 on.
+    """
+    prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in prints]
+    return {chr(b): b for b in prints} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class TokenIds:
     """Encodes texts with a byte-level BPE file whose ids are in merge order.
 
@@ -46,20 +56,27 @@ class TokenIds:
     """
 
     def __init__(self, tokenizer_file: str):
-        vocabulary = Tokenizer.from_file(tokenizer_file).get_vocab(with_added_tokens=False)
-        # Such files write a byte that prints as itself and the others as characters from 256 on.
-        prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [b for b in range(256) if b not in prints]
-        byte_of = {chr(b): b for b in prints} | {chr(256 + i): b for i, b in enumerate(others)}
-        ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if set(token) <= byte_of.keys()}
-        self.full = tiktoken.Encoding("full", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocabulary, byte_of = tokenizer.get_vocab(with_added_tokens=False), printed_bytes()
+        self.bytes = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items() if set(token) <= byte_of.keys()}
+        ranks = {token: i for i, token in self.bytes.items()}
+        special = {token.content: i for i, token in tokenizer.get_added_tokens_decoder().items()}
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        self.full = tiktoken.Encoding("full", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         plain = SPLIT.replace(LOOKAHEAD, "")
-        self.plain = tiktoken.Encoding("plain", pat_str=plain, mergeable_ranks=ranks, special_tokens={})
+        self.plain = tiktoken.Encoding("plain", pat_str=plain, mergeable_ranks=ranks, special_tokens=special)
 
-    def encode(self, text: str) -> array:
+    def ordinary(self, text: str) -> array:
+        """Ids of ``text``, in which the strings of special tokens are text like any other."""
         chosen = self.full if SPACES.search(text) else self.plain
         return array("I", chosen.encode_ordinary(text))
 
+    def encode(self, text: str) -> array:
+        """Ids of ``text``; the string of a special token, such as an end-of-text mark, becomes its id."""
+        if self.special.search(text):
+            return array("I", self.full.encode(text, allowed_special="all"))
+        return self.ordinary(text)
+
 
 @lru_cache(maxsize=2)
 def token_ids(tokenizer_file: str) -> TokenIds:
@@ -67,18 +84,26 @@ def token_ids(tokenizer_file: str) -> TokenIds:
     return TokenIds(tokenizer_file)
 
 
-def tokenised_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE, with_ids: bool = True) -> DataFrame:
+def tokenised_pieces(
+    docs: DataFrame,
+    tokenizer_file: str,
+    length: int = SEQUENCE,
+    with_ids: bool = True,
+    end_id: int = END_ID,
+    encoder_of: Callable[[str], TokenIds] = token_ids,
+) -> DataFrame:
     """Token ids of each document and a closing id, cut into pieces of ``length``.
 
     ``docs`` has ``doc_id`` and ``text`` (null: empty).  Returns ``doc_id``, ``start``,
     ``length``, ``ids_crc32``, ``doc_tokens`` and, if wanted, ``ids``.  The
-    tokenizer file is a byte-level BPE vocabulary that every executor can read.
+    tokenizer file is one that every executor can read; ``encoder_of`` makes its encoder
+    there, by default for a byte-level BPE vocabulary.
     """
     step = length
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = token_ids(tokenizer_file)
-        end = array("I", [END_ID])
+        encoder = encoder_of(tokenizer_file)
+        end = array("I", [end_id])
         for batch in batches:
             for part in textscan.split_batch(batch, "text"):
                 owner, start, size, crc, total, ids = [], [], [], [], [], []
