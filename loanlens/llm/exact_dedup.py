@@ -61,8 +61,8 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
     keep = text_groups(docs).select(F.coalesce(F.col("keep_id").cast("string"), F.lit("")).alias("_id"), F.col("text_sha256").alias("_digest"))
-    rows = docs.withColumn("_id", key).withColumn("_digest", F.sha2(normalised(F.col("text")), 256))
-    return rows.join(keep, ["_id", "_digest"], "left_semi").dropDuplicates(["_id", "_digest"]).drop("_id", "_digest")
+    rows = docs.select(key.alias("_id"), F.sha2(normalised(F.col("text")), 256).alias("_digest"), F.struct("*").alias("doc"))
+    return rows.join(keep, ["_id", "_digest"], "left_semi").dropDuplicates(["_id", "_digest"]).select("doc.*")
 
 
 def dedup_documents(spark: SparkSession, folder: str) -> DataFrame:

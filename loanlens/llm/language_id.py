@@ -140,7 +140,8 @@ def train(sample: dict[str, pa.Array]) -> LanguageModel:
 def train_on(labelled: DataFrame, texts_per_language: int = 96, piece_chars: int = 600) -> LanguageModel:
     """Train on a sample of ``text`` and ``lang``: about ``texts_per_language`` pieces of ``piece_chars`` each.
 
-    These two parameters bound what comes to the driver and the size of the model.
+    These two parameters bound what comes to the driver and the size of the model.  A piece
+    starts anywhere in its text, so openings that many texts share do not fill the sample.
     """
     labelled = labelled.where("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -148,7 +149,9 @@ def train_on(labelled: DataFrame, texts_per_language: int = 96, piece_chars: int
     wanted = F.lit(False)
     for lang, n in counts.items():
         wanted = wanted | ((F.col("lang") == lang) & (share < texts_per_language / n))
-    rows = labelled.where(wanted).select("doc_id", "lang", F.substring("text", 1, piece_chars).alias("text"))
+    starts = F.greatest(F.length("text") - piece_chars, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64("doc_id", F.lit("piece")), starts).cast("int") + 1
+    rows = labelled.where(wanted).select("doc_id", "lang", F.substring("text", start, F.lit(piece_chars)).alias("text"))
     sample = rows.toPandas().sort_values(["lang", "doc_id", "text"])
     return train({lang: pa.array(part["text"]) for lang, part in sample.groupby("lang")})
 

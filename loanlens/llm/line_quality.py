@@ -227,8 +227,8 @@ def train_on(docs: DataFrame, labels: DataFrame, texts: int = 3000) -> LineField
     return train(pa.array(sample["text"], pa.string(), from_pandas=True), sample["quality"].to_numpy(np.int64))
 
 
-def score(docs: DataFrame, field: LineField) -> DataFrame:
-    """Add ``score`` (0 to 1, higher is better) to ``docs``; all columns stay.
+def score(docs: DataFrame, field: LineField, into: str = "_score") -> DataFrame:
+    """Add the column ``into`` (0 to 1, higher is better) to ``docs``; all columns stay.
 
     Empty and null texts are scored as one empty line.
     """
@@ -239,16 +239,17 @@ def score(docs: DataFrame, field: LineField) -> DataFrame:
         for batch in batches:
             for part in textscan.split_batch(batch, "text"):
                 quality = pa.array(shared.value.quality(part["text"]))
-                yield pa.RecordBatch.from_arrays([*part.columns, quality], names=[*names, "_score"])
+                yield pa.RecordBatch.from_arrays([*part.columns, quality], names=[*names, into])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInArrow(run, f"{schema}, _score double")
+    return docs.mapInArrow(run, f"{schema}, `{into}` double")
 
 
-def drop_bad(docs: DataFrame, labels: DataFrame, least: float = 0.2) -> DataFrame:
+def drop_bad(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """``docs`` whose quality is at least ``least``, as judged by a field trained on ``labels``."""
-    rated = score(docs, train_on(docs.select("doc_id", "text"), labels))
-    return rated.where(F.col("_score") >= least).drop("_score")
+    into = max([*docs.columns, ""], key=len) + "_score"  # longer than any other name, so it is free
+    rated = score(docs, train_on(docs.select("doc_id", "text"), labels), into)
+    return rated.where(F.col(into) >= least).drop(into)
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,12 @@ def split_points(keys: np.ndarray, weights: np.ndarray, ranges: int) -> np.ndarr
     return np.unique(keys[order][np.searchsorted(reached, marks)])
 
 
+def between_groups(splitters: np.ndarray, large: np.ndarray) -> np.ndarray:
+    """Splitters moved to the start of their group, unless it is one of the ``large`` ones, which may be cut."""
+    groups = splitters >> ID_BITS
+    return np.unique(np.where(np.isin(groups, large), splitters, groups << ID_BITS))
+
+
 def range_of(key, splitters: np.ndarray):
     """The number of splitters at or below the key, as a column."""
 
@@ -76,12 +82,16 @@ def shard(
     sample = keyed.where(chance < F.col("size") / F.lit(step)).select(
         "_key", F.greatest(F.col("size").cast("double"), F.lit(step)).alias("weight")
     ).toPandas()
+    groups = keyed.groupBy(F.shiftright("_key", ID_BITS).alias("group")).agg(F.sum("size").alias("size"))
+    large = np.array([r["group"] for r in groups.where(F.col("size") > total / ranges).collect()], np.int64)  # fewer than ranges
     splitters = split_points(sample["_key"].to_numpy(np.int64), sample["weight"].to_numpy(float), ranges)
+    splitters = between_groups(splitters, large)
 
     most = 2.0 * total / ranges
     filled = keyed.groupBy(range_of(F.col("_key"), splitters).alias("range")).agg(F.sum("size").alias("size"))
     overfull = {r["range"]: r["size"] for r in filled.where(F.col("size") > most).collect()}
-    ranged = saved(keyed.withColumn("_range", range_of(F.col("_key"), subdivide(splitters, overfull, most))))
+    splitters = between_groups(subdivide(splitters, overfull, most), large)
+    ranged = saved(keyed.withColumn("_range", range_of(F.col("_key"), splitters)))
 
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
