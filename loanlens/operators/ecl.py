@@ -10,8 +10,9 @@ Shape of the computation:
 * Per-loan inputs (state, EAD, LGD, lifecycle) are all keyed by ``loan_id``
   and join on it; the PD table and the parameter tables are tiny and are
   joined by segment or product.
-* Scenario rows come from a cross join with the scenario table, whose size
-  is checked before it is broadcast.
+* Scenario rows come from a cross join with the scenario table.  Parameter and
+  PD tables are read from Parquet, so Spark knows their size and broadcasts
+  them as long as they are small.
 """
 
 from __future__ import annotations
@@ -25,20 +26,6 @@ from loanlens.functions import vocab
 
 SEGMENT = ["product_type", "score_band"]
 
-# Largest parameter table that is broadcast to every task.
-MAX_BROADCAST_PARAMETER_ROWS = 10_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_PARAMETER_ROWS) -> DataFrame:
-    """Broadcast hint only after counting that ``df`` has at most ``max_rows`` rows.
-
-    Larger tables fall back to a shuffled join; adaptive execution may still
-    broadcast them once their real size is known.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def require_products(loans: DataFrame, params: DataFrame, table_name: str) -> DataFrame:
     """Attach a product parameter table; a loan whose product has no row raises at run time.
 
@@ -47,7 +34,7 @@ def require_products(loans: DataFrame, params: DataFrame, table_name: str) -> Da
     """
     value_cols = [c for c in params.columns if c != "product_type"]
     p = params.select(F.col("product_type").alias("_p_product"), *value_cols)
-    joined = loans.join(checked_broadcast(p), loans["product_type"] == p["_p_product"], "left")
+    joined = loans.join(p, loans["product_type"] == p["_p_product"], "left")
     missing = F.concat(F.lit(f"product missing from {table_name}: "), F.coalesce(F.col("product_type"), F.lit("NULL")))
     for c in value_cols:
         joined = joined.withColumn(
@@ -253,14 +240,14 @@ def ifrs9_staging(
         F.col("pd_12m").alias("_pd12"),
         F.col("pd_lifetime").alias("_pdlt"),
     )
-    # The PD tables have one row per segment and bucket; a shuffled join on
-    # those few keys would send each segment's accounts to a single task.
-    base = C.null_safe_join(base, checked_broadcast(pd_now), SEGMENT + ["current_bucket"], "left")
+    # One row per segment and bucket.  ``pd_terms`` should be a stored table, so that
+    # Spark sees how small it is and does not shuffle accounts on these few keys.
+    base = C.null_safe_join(base, pd_now, SEGMENT + ["current_bucket"], "left")
     if origination_pd is None:
         pd_orig = pd_terms.filter(F.col("from_bucket") == "current").select(
             *SEGMENT, F.col("pd_lifetime").alias("_pdorig")
         )
-        base = C.null_safe_join(base, checked_broadcast(pd_orig), SEGMENT, "left")
+        base = C.null_safe_join(base, pd_orig, SEGMENT, "left")
     else:
         base = base.join(
             origination_pd.select("loan_id", F.col("origination_pd").alias("_pdorig")), "loan_id", "left"
@@ -350,7 +337,7 @@ def ead_by_loan(payments: DataFrame, ead_parameters: DataFrame) -> DataFrame:
 
 def lgd_by_loan(loans: DataFrame, lgd_parameters: DataFrame) -> DataFrame:
     """Product LGD per loan, half up to 8 places; loans of unknown products are dropped."""
-    p = checked_broadcast(lgd_parameters.select("product_type", "lgd_rate"))
+    p = lgd_parameters.select("product_type", "lgd_rate")
     return loans.select("loan_id", "product_type").join(p, "product_type", "inner").select(
         "loan_id", "product_type", C.round_half_up("lgd_rate", 8, 10).alias("lgd_rate")
     )
@@ -417,9 +404,7 @@ def ecl_component_rows(
         )
         .join(loans.select("loan_id", "interest_rate", "term_months"), "loan_id", "left")
     )
-    sc = checked_broadcast(
-        scenarios.select("scenario_name", "scenario_weight", "pd_scalar", "lgd_scalar")
-    )
+    sc = scenarios.select("scenario_name", "scenario_weight", "pd_scalar", "lgd_scalar")
     grid = per_loan.crossJoin(sc)
     stage = F.col("ifrs9_stage")
     pd_raw = (

@@ -73,12 +73,15 @@ def stage_performance(raw: DataFrame) -> DataFrame:
 
 def distinct_borrowers(staged: DataFrame) -> DataFrame:
     """One row per borrower; repeated borrower rows are whole copies."""
-    return staged.distinct()
+    return staged.repartition("borrower_id").distinct()
 
 
 def distinct_loans(staged: DataFrame) -> DataFrame:
-    """One row per loan; repeated loan rows are whole copies."""
-    return staged.distinct()
+    """One row per loan; repeated loan rows are whole copies.
+
+    Loans are dealt by ``loan_id`` first, so joins on it need no second shuffle.
+    """
+    return staged.repartition("loan_id").distinct()
 
 
 def distinct_performance(staged: DataFrame) -> DataFrame:

@@ -20,20 +20,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.functions import vocab
 from loanlens.operators import backtest, ecl, risk, staging, warehouse
-from loanlens.session import checkpoint_dir
+from loanlens.session import checkpoint_dir, stored
 from loanlens.sources import landing
 
 
 class LoanBook:
     """Tables of one landing folder.
 
-    With ``materialize=True`` (the default) the payment fact, which many marts
-    share, is written once to the session's checkpoint folder.  That cuts its
-    lineage, keeps its partitioning by ``loan_id`` for the windows that
-    follow, and survives lost executors.  The PD term structure (one row per
-    segment and bucket) is always written: it is joined to every account by
-    broadcast, and its size is checked first, which must not recompute the
-    whole PD chain.
+    With ``materialize=True`` (the default) the loans and the payment fact, which
+    many marts share, are written once to the session's checkpoint folder.  That cuts
+    their lineage, keeps their partitioning by ``loan_id`` for the joins and windows
+    that follow, and survives lost executors.  The PD term structure (one row per
+    segment and bucket) is always stored as Parquet: then Spark knows how small it
+    is and broadcasts it to the accounts.
 
     ``payment_columns`` limits the payment rows to what the book's user needs;
     other columns are then neither read nor written.
@@ -51,9 +50,6 @@ class LoanBook:
     def _shared(self, df: DataFrame) -> DataFrame:
         if not self.materialize:
             return df
-        return self._written(df)
-
-    def _written(self, df: DataFrame) -> DataFrame:
         checkpoint_dir(self.spark)
         return df.checkpoint(eager=True)
 
@@ -126,7 +122,7 @@ class LoanBook:
 
     @property
     def loans(self) -> DataFrame:
-        return self._get(("loans",), lambda: staging.distinct_loans(self.staged_loans))
+        return self._get(("loans",), lambda: self._shared(staging.distinct_loans(self.staged_loans)))
 
     @property
     def panel(self) -> DataFrame:
@@ -232,7 +228,7 @@ class LoanBook:
     def pd_term_structure(self) -> DataFrame:
         return self._get(
             ("pd_term_structure",),
-            lambda: self._written(ecl.pd_term_structure(self.markov_pd, self.vintage_lifetime_pd)),
+            lambda: stored(ecl.pd_term_structure(self.markov_pd, self.vintage_lifetime_pd), "pd"),
         )
 
     def ifrs9_staging(

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -64,6 +64,16 @@ def new_run_folder(spark: SparkSession, label: str = "run") -> str:
     return f"{base}/loanlens-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str = "table") -> DataFrame:
+    """``df`` written as Parquet to a new folder in the shared checkpoint folder, and read back.
+
+    It cuts the lineage as a checkpoint does, takes less room, and tells Spark the table's size.
+    """
+    path = new_run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for local filesystem checks."""
     if path.startswith("file:"):

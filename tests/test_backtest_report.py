@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections import Counter
 
 import pytest
+from compare import same_rows
 from pyspark.sql import functions as F
 
 from loanlens.plans import backtest
@@ -17,7 +17,7 @@ def test_report_writes_the_summary_as_csv(spark, data_dir, tmp_path):
     out = str(tmp_path / "report")
     written = backtest.ecl_backtest_report(spark, root, out=out)
     expected = backtest.backtest_summary(spark, root)
-    assert Counter(tuple(r) for r in written.collect()) == Counter(tuple(r) for r in expected.collect())
+    assert same_rows(expected.collect(), written.collect())
     csv = spark.read.option("header", True).csv(f"{out}/backtest_summary")
     assert csv.columns == expected.columns
     assert csv.count() == expected.count()
