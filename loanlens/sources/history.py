@@ -7,6 +7,10 @@ A small load log (one row per load, in the hidden ``_loads`` folder) keeps
 each load's mode, time and schema; adding a nullable column records a
 widened schema in the log and rewrites no file.
 
+Every try at a load writes to a ``run_id`` partition of its own, and the log
+entry that ends the load names it.  Rows of a load that stopped part way are
+therefore never read, and the load can simply be repeated.
+
 This gives the user-visible results of a snapshot table format (replace,
 append, read as of a load, add a column) with a ``load_id`` partition
 column.  It is not a table format and offers no isolation between
@@ -17,6 +21,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +34,7 @@ LOG_SCHEMA = StructType(
         StructField("load_mode", StringType()),
         StructField("loaded_at", TimestampType()),
         StructField("schema_json", StringType()),
+        StructField("run_id", StringType()),
     ]
 )
 
@@ -46,6 +52,10 @@ def read_load_log(spark: SparkSession, path: str) -> list:
     return sorted(log.collect(), key=lambda r: (r["load_id"], r["loaded_at"]))
 
 
+def _log(spark: SparkSession, path: str, entry: tuple) -> None:
+    spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(path))
+
+
 def _current_schema(log: list) -> StructType | None:
     fields: dict[str, StructField] = {}
     for row in log:
@@ -64,7 +74,8 @@ def land_batch(
     """Land ``df`` as a new load by ``replace`` or ``append``; returns its load id.
 
     Rows are stamped with ``load_id``, ``load_mode`` and ``loaded_at``.
-    Earlier loads are never touched, so every one stays readable.
+    Earlier loads are never touched, so every one stays readable.  A load that
+    stopped before it returned can be repeated under the same id.
     """
     if mode not in ("replace", "append"):
         raise ValueError("mode must be 'replace' or 'append'")
@@ -81,10 +92,11 @@ def land_batch(
         F.lit(mode).alias("load_mode"),
         F.lit(now).cast("timestamp").alias("loaded_at"),
     )
-    stamped.write.mode("append").option("compression", "zstd").partitionBy("load_id").parquet(path)
+    run_id = uuid.uuid4().hex
+    rows = stamped.withColumn("run_id", F.lit(run_id))
+    rows.write.mode("append").option("compression", "zstd").partitionBy("load_id", "run_id").parquet(path)
     data_schema = StructType([f for f in stamped.schema.fields if f.name != "load_id"])
-    entry = spark.createDataFrame([(int(load_id), mode, now, json.dumps(data_schema.jsonValue()))], LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(_log_path(path))
+    _log(spark, path, (int(load_id), mode, now, json.dumps(data_schema.jsonValue()), run_id))
     return int(load_id)
 
 
@@ -97,8 +109,7 @@ def add_column(spark: SparkSession, path: str, name: str, data_type=StringType()
     widened = StructType(current.fields + [StructField(name, data_type, True)])
     load_id = max([r["load_id"] for r in log], default=0)
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    entry = spark.createDataFrame([(int(load_id), "schema", now, json.dumps(widened.jsonValue()))], LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(_log_path(path))
+    _log(spark, path, (int(load_id), "schema", now, json.dumps(widened.jsonValue()), None))
 
 
 def current_schema(spark: SparkSession, path: str) -> StructType:
@@ -117,12 +128,17 @@ def visible_loads(log: list, target: int | None = None) -> list[int]:
     return [lid for lid, _ in loads if start is None or lid >= start]
 
 
+def _read_loads(spark: SparkSession, path: str, log: list, ids: list[int]) -> DataFrame:
+    """Rows of the given loads, each from the run that finished it."""
+    runs = [r["run_id"] for r in log if r["run_id"] and r["load_id"] in ids]
+    rows = spark.read.schema(current_schema(spark, path).add("run_id", StringType())).parquet(path)
+    return rows.filter(F.col("load_id").isin(ids) & F.col("run_id").isin(runs)).drop("run_id")
+
+
 def read_as_of_load(spark: SparkSession, path: str, load_id: int | None = None) -> DataFrame:
     """The table as it stood after ``load_id`` (latest when None); prunes to those partitions."""
     log = read_load_log(spark, path)
-    ids = visible_loads(log, load_id)
-    df = spark.read.schema(current_schema(spark, path)).parquet(path)
-    return df.filter(F.col("load_id").isin(*ids)) if ids else df.limit(0)
+    return _read_loads(spark, path, log, visible_loads(log, load_id))
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
@@ -142,9 +158,8 @@ def load_history(spark: SparkSession, path: str) -> DataFrame:
         [(r["load_id"], r["load_mode"]) for r in log if r["load_mode"] in ("replace", "append")],
         "load_id long, load_mode string",
     )
-    counts = (
-        spark.read.schema(schema).parquet(path).groupBy("load_id").agg(F.count("*").cast("long").alias("row_count"))
-    )
+    rows = _read_loads(spark, path, log, [r["load_id"] for r in log])
+    counts = rows.groupBy("load_id").agg(F.count("*").cast("long").alias("row_count"))
     return (
         loads.join(counts, "load_id", "left")
         .select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from loanlens.sources import history
 
 
@@ -45,3 +47,24 @@ def test_added_column_reads_null_on_old_rows(spark, tmp_path):
     assert rows == {"a": None, "b": "x"}
     cols = history.load_history(spark, path).collect()[0]["current_columns"]
     assert cols.split(",") == ["loan_id", "load_mode", "loaded_at", "note", "load_id"]
+
+
+@pytest.mark.parametrize("mode", ["replace", "append"])
+def test_a_load_repeated_after_a_stop_gives_its_rows_once(spark, tmp_path, monkeypatch, mode):
+    path = str(tmp_path / "t")
+    history.land_batch(spark, batch(spark, ["a"]), path, mode="append")
+    with monkeypatch.context() as stopped:
+
+        def fail(*args):
+            raise KeyboardInterrupt
+
+        stopped.setattr(history, "_log", fail)
+        with pytest.raises(KeyboardInterrupt):
+            history.land_batch(spark, batch(spark, ["b", "c"]), path, 2, mode)
+    assert [r["loan_id"] for r in history.read_current(spark, path).collect()] == ["a"]
+    history.land_batch(spark, batch(spark, ["b", "c"]), path, 2, mode)
+    expected = ["b", "c"] if mode == "replace" else ["a", "b", "c"]
+    assert sorted(r["loan_id"] for r in history.read_current(spark, path).collect()) == expected
+    assert [r["row_count"] for r in history.load_history(spark, path).collect()] == [1, 2]
+    with pytest.raises(ValueError):
+        history.land_batch(spark, batch(spark, ["b"]), path, 2, mode)
