@@ -23,6 +23,14 @@ PANEL_MONEY = (
     ("recovery_amount", "recovery_amount"),
 )
 
+#: Landing names of the staged columns that have new ones.
+LANDED_NAMES = {
+    **{new: old for old, new in PANEL_MONEY},
+    "months_on_book": "period",
+    "monthly_payment_amount": "monthly_payment",
+    "credit_limit_amount": "credit_limit",
+}
+
 STAGED_PANEL_COLUMNS = (
     ["loan_id", "product_type", "months_on_book", "report_month"]
     + [new for _, new in PANEL_MONEY]

@@ -307,6 +307,41 @@ def borrower_version_as_of(payments: DataFrame, borrowers: DataFrame, monthly: D
     )
 
 
+def with_borrower_version(facts: DataFrame, versions: DataFrame, month: str) -> DataFrame:
+    """Dated facts with the borrower version valid in their ``month``; every fact stays once.
+
+    ``facts`` has ``borrower_id``, ``versions`` is the versioned borrower dimension.  Adds
+    ``version_number``, ``version_bucket`` and ``version_score_band``, null where no version was
+    valid.  Versions are looked up once per borrower and month, and facts join that result on
+    both, so a borrower with very many facts spreads over its months.
+    """
+    dates = facts.select("borrower_id", month).distinct()
+    ranges = versions.select(
+        F.col("borrower_id").alias("_borrower"),
+        "version_number",
+        F.col("delinquency_bucket").alias("version_bucket"),
+        F.col("score_band").alias("version_score_band"),
+        "_valid_from",
+        "_valid_to",
+    )
+    begun = F.col("_valid_from").isNull() | (F.col("_valid_from") <= F.col(month))
+    valid = dates.join(ranges, (F.col("borrower_id") == F.col("_borrower")) & begun & (F.col(month) < F.col("_valid_to")))
+    return facts.join(valid.drop("_borrower", "_valid_from", "_valid_to"), ["borrower_id", month], "left")
+
+
+def borrower_version_at_event(originations: DataFrame, events: DataFrame, versions: DataFrame) -> DataFrame:
+    """Loan bookings and loan-state events with the borrower's version at that time."""
+    booked = originations.select(
+        F.lit("booking").alias("fact"), "loan_id", F.lit(0).alias("months_on_book"), F.col("origination_month").alias("event_month"), "borrower_id"
+    )
+    changed = events.join(originations.select("loan_id", "borrower_id"), "loan_id").select(
+        F.lit("state_event").alias("fact"), "loan_id", "months_on_book", F.col("report_month").alias("event_month"), "borrower_id"
+    )
+    return with_borrower_version(booked.unionByName(changed), versions, "event_month").select(
+        *booked.columns, "version_number", "version_bucket", "version_score_band"
+    )
+
+
 # -------------------------------------------------------------- loan state
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -49,76 +50,88 @@ def published_build(spark: SparkSession, warehouse_root: str) -> str | None:
     return f"{warehouse_root.rstrip('/')}/builds/{latest}" if latest else None
 
 
-def build_credit_warehouse(
-    spark: SparkSession,
-    landing_root: str,
-    warehouse_root: str | None = None,
-    discounting: bool = False,
-) -> DataFrame:
-    """Build every warehouse table and mart from ``landing_root``; return the published ECL summary.
+def new_build_id() -> str:
+    """An id whose order is that of time."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
-    Steps: read the seven inputs with fixed schemas; validate parameters
-    (stop on a violation); publish the dimensions, facts and marts to a new
-    build folder; run all column tests, invariants and gates into the
-    quality history; stop before publication when a blocking gate fails.
-    """
-    warehouse_root = (warehouse_root or new_run_folder(spark, "warehouse")).rstrip("/")
-    book = LoanBook(spark, landing_root)
-    require_valid(q.validate_parameters(book.scenarios, book.lgd_parameters, book.ead_parameters))
 
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    build_id = f"{stamp}-{uuid.uuid4().hex[:8]}"
-    out = f"{warehouse_root}/builds/{build_id}"
+def write_tables(
+    book: LoanBook, write: Callable[[str, str, DataFrame], DataFrame], discounting: bool = False
+) -> dict[str, DataFrame]:
+    """Write every warehouse table and mart of ``book`` with ``write(layer, name, rows)``, which returns them as written.
 
+    Later tables are built from the written ones, which are returned by name.
+    """
     tables: dict[str, DataFrame] = {}
 
-    def publish(name: str, key: tuple | None, df: DataFrame, folder: str) -> DataFrame:
-        written = _write(df, f"{out}/{folder}/{name}")
-        tables[name] = written
+    def publish(name: str, key: tuple | None, df: DataFrame, layer: str) -> DataFrame:
+        written = tables[name] = write(layer, name, df)
         if key is not None:
             book.adopt(key, written)
         return written
 
-    publish("dim_date", None, wh.dim_date(spark), "dwh")
-    publish("dim_product", None, wh.dim_product(spark), "dwh")
-    publish("dim_loan", ("dim_loan",), book.dim_loan, "dwh")
-    publish("fct_loan_origination", ("fct_loan_origination",), book.fct_loan_origination, "dwh")
-    publish("fct_payment", ("fct_payment",), book.fct_payment, "dwh")
-    publish("dim_borrower_scd2", ("dim_borrower_scd2",), book.dim_borrower_scd2, "dwh")
-    publish("fct_loan_state_event", ("fct_loan_state_event",), book.fct_loan_state_event, "dwh")
-    publish("dim_loan_current_state", ("dim_loan_current_state",), book.dim_loan_current_state, "dwh")
-    publish("fct_loan_lifecycle", ("fct_loan_lifecycle",), book.fct_loan_lifecycle, "dwh")
+    publish("dim_date", None, wh.dim_date(book.spark), "dwh")
+    publish("dim_product", None, wh.dim_product(book.spark), "dwh")
+    for name in (
+        "dim_loan",
+        "fct_loan_origination",
+        "fct_payment",
+        "dim_borrower_scd2",
+        "fct_loan_state_event",
+        "dim_loan_current_state",
+        "fct_loan_lifecycle",
+    ):
+        publish(name, (name,), book.table(name), "dwh")
     publish("roll_rate_matrix", ("roll_rate_matrix", 1), book.roll_rate_matrix(1), "mart_risk")
     publish("vintage_curve", ("vintage_curve", "quarter", 99), book.vintage_curve("quarter"), "mart_risk")
     publish("prepayment_speed", ("prepayment_speed", "quarter"), book.prepayment_speed("quarter"), "mart_risk")
-    allowance_rows = publish(
-        "allowance_rows", ("allowance_rows", discounting), book.allowance_rows(discounting), "int"
-    )
+    allowance_rows = publish("allowance_rows", ("allowance_rows", discounting), book.allowance_rows(discounting), "int")
     publish("ecl_allowance", None, allowance_rows.select(*ecl.COMPONENT_COLUMNS), "mart_finance")
     publish("ecl_summary", ("ecl_summary", discounting), ecl.ecl_summary(allowance_rows), "mart_finance")
+    return tables
+
 
-    checks = quality_jobs.all_checks(spark, landing_root, book)
+def require_gates(book: LoanBook, tables: dict[str, DataFrame], history: str, build_id: str) -> None:
+    """Run all checks and gates on written tables, keep their results in ``history``; a failed blocking gate raises."""
+    spark = book.spark
+    checks = quality_jobs.all_checks(spark, book.root, book)
     checks["gate_stage_ecl_positive"] = q.gate_stage_ecl_positive(tables["ecl_summary"])
-    checks["gate_referential_integrity"] = q.gate_referential_integrity(
-        {
-            "fct_payment": tables["fct_payment"],
-            "fct_loan_origination": tables["fct_loan_origination"],
-            "fct_loan_state_event": tables["fct_loan_state_event"],
-            "fct_loan_lifecycle": tables["fct_loan_lifecycle"],
-            "ecl_allowance": tables["ecl_allowance"],
-        },
-        tables["dim_loan"],
-    )
+    facts = ("fct_payment", "fct_loan_origination", "fct_loan_state_event", "fct_loan_lifecycle", "ecl_allowance")
+    checks["gate_referential_integrity"] = q.gate_referential_integrity({f: tables[f] for f in facts}, tables["dim_loan"])
     run_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    q.append_history(q.quality_report(checks, run_at), f"{warehouse_root}/quality_results")
+    q.append_history(q.quality_report(checks, run_at), history)
     blocking = (
-        spark.read.parquet(f"{warehouse_root}/quality_results")
+        spark.read.parquet(history)
         .filter((F.col("run_at") == F.lit(run_at).cast("timestamp")) & (F.col("severity") == "blocking"))
         .filter(~F.col("passed"))
         .collect()
     )
     if blocking:
         raise GateFailure(f"blocking gates failed: {[r['check_name'] for r in blocking]}; build {build_id} not published")
+
+
+def build_credit_warehouse(
+    spark: SparkSession,
+    landing_root: str,
+    warehouse_root: str | None = None,
+    discounting: bool = False,
+) -> DataFrame:
+    """Build every warehouse table and mart from ``landing_root``; return the published ECL summary.
+
+    Steps: read the seven inputs with fixed schemas; validate parameters
+    (stop on a violation); publish the dimensions, facts and marts to a new
+    build folder; run all column tests, invariants and gates into the
+    quality history; stop before publication when a blocking gate fails.
+    """
+    warehouse_root = (warehouse_root or new_run_folder(spark, "warehouse")).rstrip("/")
+    book = LoanBook(spark, landing_root)
+    require_valid(q.validate_parameters(book.scenarios, book.lgd_parameters, book.ead_parameters))
+
+    build_id = new_build_id()
+    out = f"{warehouse_root}/builds/{build_id}"
+    tables = write_tables(book, lambda layer, name, df: _write(df, f"{out}/{layer}/{name}"), discounting)
+    require_gates(book, tables, f"{warehouse_root}/quality_results", build_id)
     spark.createDataFrame([(build_id,)], "value string").coalesce(1).write.text(
         f"{warehouse_root}/_published/{build_id}"
     )

@@ -80,6 +80,11 @@ def borrower_version_as_of(spark: SparkSession, root: str) -> DataFrame:
     return wh.borrower_version_as_of(book.payments, book.borrowers, book.borrower_monthly_delinquency)
 
 
+def borrower_version_at_event(spark: SparkSession, root: str) -> DataFrame:
+    book = LoanBook(spark, root)
+    return wh.borrower_version_at_event(book.fct_loan_origination, book.fct_loan_state_event, book.dim_borrower_scd2)
+
+
 def dim_date(spark: SparkSession, root: str | None = None) -> DataFrame:
     return wh.dim_date(spark)
 

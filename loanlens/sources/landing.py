@@ -25,16 +25,19 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one landing or parameter table under ``root`` with its fixed schema.
-
-    ``root/name.parquet`` is tried first, then ``root/name``.
-    """
-    schema = schemas.ALL_TABLES[name]
+def stored_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where a table lies under ``root``: ``name.parquet`` if that exists, else ``name``."""
+    path = table_path(root, name)
     try:
-        return spark.read.schema(schema).parquet(table_path(root, name))
+        spark.read.schema(schemas.ALL_TABLES[name]).parquet(path)
     except AnalysisException:
-        return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}")
+        return f"{root.rstrip('/')}/{name}"
+    return path
+
+
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one landing or parameter table under ``root`` with its fixed schema."""
+    return spark.read.schema(schemas.ALL_TABLES[name]).parquet(stored_path(spark, root, name))
 
 
 def read_landing(spark: SparkSession, root: str, table: str) -> DataFrame:
