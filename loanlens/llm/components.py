@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.texts import saved
+from loanlens.llm.texts import saved, spread_join
 
 
-def _linked_to_least(pairs: DataFrame) -> DataFrame:
-    """For each ``u`` with neighbours ``v``: every ``v`` and ``u`` linked to the least of them, as (u, v) with u > v."""
-    least = pairs.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("least"))
-    near = pairs.join(least, "u").select(F.col("v").alias("u"), F.col("least").alias("v"))
-    return near.union(least.select("u", F.col("least").alias("v"))).where("u > v")
+def _with_least(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (u, v) with the ``least`` of ``u`` and all its neighbours, and that least one for each ``u``.
+
+    A node with one neighbour needs no join.  The links of the others are spread over several
+    tasks, so that a node with very many does not end up in one.
+    """
+    nodes = pairs.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("least"), F.min("v").alias("v"), F.count("*").alias("n"))
+    single = nodes.where("n = 1").select("u", "v", "least")
+    several = spread_join(pairs, nodes.where("n > 1").select("u", "least"), ["u"])
+    return several.select("u", "v", "least").union(single), nodes.select("u", "least")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,10 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has long columns ``u`` and ``v``; direction, repeats and loops do
     not matter.  Returns ``node`` and ``component`` for every node but the
-    smallest of each component, and no row for nodes without links.  Joins and
-    partial aggregates carry the work, so a node with very many links does not
-    end up in one task.  The number of steps grows with the logarithm of the
-    longest path.
+    smallest of each component, and no row for nodes without links.  The number
+    of steps grows with the logarithm of the longest path.
     """
     edges = links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u > v")
     edges, before = saved(edges.distinct()), None
@@ -33,6 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
         before = now
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("least"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
-        edges = saved(_linked_to_least(large.distinct()).distinct())
+        large = _with_least(both)[0].where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
+        near, nodes = _with_least(large.distinct())
+        linked = near.select(F.col("v").alias("u"), F.col("least").alias("v")).union(nodes.select("u", F.col("least").alias("v")))
+        edges = saved(linked.where("u > v").distinct())

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from loanlens.llm import textscan
 from loanlens.llm.components import connected_components
-from loanlens.llm.texts import documents, saved
+from loanlens.llm.texts import documents, saved, spread_join
 
 HASHES = 126
 #: Largest part of a cluster, in documents and in shingles, that one side of a comparison holds.
@@ -197,8 +197,9 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         )
     )
     same = ["n_shingles", "digest_a", "digest_b"]
-    copies = described.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    stands_for = saved(described.select("doc_id", *same).join(copies, same, "left").select(
+    copies = described.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    repeated = copies.where("n > 1").drop("n")
+    stands_for = saved(spread_join(described.select("doc_id", *same), repeated, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")
     ))
 

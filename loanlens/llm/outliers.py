@@ -17,7 +17,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.texts import SPACE, documents, let, saved
+from loanlens.llm.texts import SPACE, documents, let, saved, spread_join
 
 WINDOW = 8
 SPACES = " \t\n\x0b\x0c\r"
@@ -85,25 +85,26 @@ def vector(rows: DataFrame) -> dict[str, Column]:
 
 
 def peer_groups(rows: DataFrame, least: int) -> DataFrame:
-    """Add ``_group``: language and source, or the language's or the table's small groups taken together."""
+    """Add ``_group``: language and source, or the language's or the table's small groups taken together.
+
+    A missing language or source counts as one more value.
+    """
     both = F.to_json(F.struct("lang", "source"))
     sizes = rows.groupBy("lang", "source").agg(F.count("*").alias("n"))
     rest = sizes.where(F.col("n") < least).groupBy("lang").agg(F.sum("n").alias("rest"))
     named = sizes.join(rest.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")), "left").select(
-        F.col("lang").alias("_lang"),
-        F.col("source").alias("_source"),
+        both.alias("_pair"),
         F.when(F.col("n") >= least, both)
-        .when(F.col("rest") >= least, F.to_json(F.struct("lang")))
-        .otherwise("{}")
+        .when(F.col("rest") >= least, F.concat(F.lit("small sources of "), F.to_json(F.struct("lang"))))
+        .otherwise("small sources")
         .alias("_group"),
     )
-    same = rows["lang"].eqNullSafe(named["_lang"]) & rows["source"].eqNullSafe(named["_source"])
-    return rows.join(named, same).drop("_lang", "_source")
+    return spread_join(rows.withColumn("_pair", both), named, ["_pair"]).drop("_pair")
 
 
 def distance(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``_d2``, the squared Mahalanobis distance, from each group's mean and Cholesky factor."""
-    joined = rows.join(model, "_group")
+    joined = spread_join(rows, model, ["_group"])
     names, solved = list(PARTS), {}
     for i, a in enumerate(names):
         gone = reduce(lambda x, y: x + y, [F.col(f"_l_{i}_{j}") * F.col(f"_y_{j}") for j in range(i)], F.lit(0.0))
@@ -145,7 +146,7 @@ def robust_distances(rows: DataFrame, steps: int = 4) -> DataFrame:
     """
     names = list(PARTS)
     middle = rows.groupBy("_group").agg(*[F.percentile(a, 0.5).alias(f"_m_{i}") for i, a in enumerate(names)])
-    far = rows.join(middle, "_group").groupBy("_group").agg(
+    far = spread_join(rows, middle, ["_group"]).groupBy("_group").agg(
         *[F.first(f"_m_{i}").alias(f"_m_{i}") for i in range(len(names))],
         *[F.percentile(F.round(F.abs(F.col(a) - F.col(f"_m_{i}")), 2), 0.5).alias(f"_s_{i}") for i, a in enumerate(names)],
     )
@@ -155,11 +156,11 @@ def robust_distances(rows: DataFrame, steps: int = 4) -> DataFrame:
     for _ in range(steps):
         measured = distance(rows, model)
         limits = measured.groupBy("_group").agg(F.percentile(closeness(F.col("_d2")), CORE).alias("_limit"))
-        model = spread_of(measured.join(limits, "_group").where(closeness(F.col("_d2")) <= F.col("_limit")))
+        model = spread_of(spread_join(measured, limits, ["_group"]).where(closeness(F.col("_d2")) <= F.col("_limit")))
     measured = distance(rows, model)
     scale = measured.groupBy("_group").agg(F.percentile(closeness(F.col("_d2")), 0.5).alias("_mid"))
     factor = F.greatest(F.expm1("_mid") / MEDIAN_CHI2, F.lit(1.0))
-    return measured.join(scale, "_group").withColumn("_d2", F.col("_d2") / factor).drop("_mid")
+    return spread_join(measured, scale, ["_group"]).withColumn("_d2", F.col("_d2") / factor).drop("_mid")
 
 
 def judge(docs: DataFrame, cut: float = 90.0, least: int = 50) -> DataFrame:

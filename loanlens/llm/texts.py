@@ -23,6 +23,17 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def spread_join(rows: DataFrame, small: DataFrame, keys: list[str], how: str = "inner", salts: int = 16) -> DataFrame:
+    """Join on ``keys`` where one key may hold a large share of ``rows``.
+
+    Rows of a key are dealt to ``salts`` tasks by their content, and ``small``, which has one row
+    per key, goes to each of them.
+    """
+    salt = F.pmod(F.xxhash64(*[c for c in rows.columns if c not in keys]), F.lit(salts)).cast("int")
+    everywhere = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return rows.withColumn("_salt", salt).join(everywhere, [*keys, "_salt"], how).drop("_salt")
+
+
 def word_count(text: Column) -> Column:
     """Number of words as a long; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

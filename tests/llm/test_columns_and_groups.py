@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loanlens.llm import exact_dedup, language_id, line_quality, packing, sharding
+from loanlens.llm import components, exact_dedup, language_id, line_quality, outliers, packing, sharding
 
 
 def test_small_groups_of_equal_texts_share_a_shard(spark):
@@ -55,3 +55,22 @@ def test_packing_gives_special_tokens_their_ids(text):
     file = packing.default_tokenizer()
     exact = Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids
     assert list(packing.token_ids(file).encode(text)) == exact
+
+
+def test_documents_without_a_source_are_a_group_of_their_own(spark):
+    kinds = [("en", None)] * 6 + [("en", "web")] * 3 + [("en", "books")] * 3 + [(None, None)] * 6 + [("fr", "web")] * 2
+    rows = spark.createDataFrame([(i, *k) for i, k in enumerate(kinds)], "doc_id long, lang string, source string")
+    found = {}
+    for r in outliers.peer_groups(rows, 5).collect():
+        found.setdefault(r["_group"], set()).add((r["lang"], r["source"]))
+    assert sorted(map(sorted, found.values()), key=str) == sorted(
+        [[("en", None)], [("en", "books"), ("en", "web")], [(None, None)], [("fr", "web")]], key=str
+    )
+
+
+def test_components_of_a_hub_a_chain_and_a_ring(spark):
+    links = [(0, i) for i in range(1, 400)] + [(i, i + 1) for i in range(1000, 1060)] + [(5000, 5001), (5001, 5002), (5002, 5000)]
+    table = spark.createDataFrame(links + links[:5] + [(7, 7)], "u long, v long")
+    found = {r["node"]: r["component"] for r in components.connected_components(table).collect()}
+    expected = {i: 0 for i in range(1, 400)} | {i: 1000 for i in range(1001, 1061)} | {5001: 5000, 5002: 5000}
+    assert found == expected
