@@ -291,7 +291,8 @@ def ead_by_loan(payments: DataFrame, ead_parameters: DataFrame) -> DataFrame:
 
     One aggregate per loan gives the latest balance, the default month and
     the (few) non-zero recovery rows, so no second pass or join over the
-    panel is needed to net recoveries dated after default.
+    panel is needed to net recoveries dated after default.  Cards need a conversion
+    factor; for other products, which convert nothing, it may be absent.
     """
     per_loan = payments.groupBy("loan_id").agg(
         F.max_by(
@@ -317,10 +318,13 @@ def ead_by_loan(payments: DataFrame, ead_parameters: DataFrame) -> DataFrame:
         F.col("_last.credit_limit_amount").alias("_limit"),
         recoveries.alias("post_default_recoveries"),
     )
-    joined = require_products(flat, ead_parameters.select("product_type", "ccf_rate"), "ecl_ead_parameters")
+    rates = ead_parameters.select("product_type", "ccf_rate", F.lit(True).alias("_listed"))
     card = F.coalesce(C.is_revolving("product_type"), F.lit(False))
+    unlisted = F.raise_error(F.concat(F.lit("product missing from ecl_ead_parameters: "), "product_type"))
+    rate = F.when(card & F.col("_listed").isNull(), unlisted).otherwise(F.col("ccf_rate"))
+    joined = flat.join(rates, "product_type", "left").withColumn("ccf_rate", rate)
     undrawn = F.when(card, F.coalesce("_limit", F.lit(0)) - F.col("latest_balance")).cast(DecimalType(12, 2))
-    converted = F.when(card, F.col("ccf_rate") * undrawn.cast("double")).otherwise(F.col("ccf_rate") * F.lit(0.0))
+    converted = F.when(card, F.col("ccf_rate") * undrawn.cast("double")).otherwise(0.0)
     exposure = (
         F.col("latest_balance").cast("double") + converted - F.col("post_default_recoveries").cast("double")
     )

@@ -13,21 +13,21 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions import vocab
-from loanlens.operators import ecl
+from loanlens.operators import ecl, monitoring
 from loanlens.operators import quality as q
 from loanlens.operators import warehouse as wh
 from loanlens.plans import quality as quality_jobs
 from loanlens.plans.backtest import require_valid
 from loanlens.plans.book import LoanBook
 from loanlens.session import new_run_folder
-from loanlens.sources import landing
+from loanlens.sources import landing, schemas
 
 
 class GateFailure(RuntimeError):
@@ -132,12 +132,36 @@ def build_credit_warehouse(
     out = f"{warehouse_root}/builds/{build_id}"
     tables = write_tables(book, lambda layer, name, df: _write(df, f"{out}/{layer}/{name}"), discounting)
     require_gates(book, tables, f"{warehouse_root}/quality_results", build_id)
+    monitoring.record_build(build_id, tables, f"{warehouse_root}/build_history")
     spark.createDataFrame([(build_id,)], "value string").coalesce(1).write.text(
         f"{warehouse_root}/_published/{build_id}"
     )
     return spark.read.parquet(f"{published_build(spark, warehouse_root)}/mart_finance/ecl_summary")
 
 
+def judge_published_builds(spark: SparkSession, warehouse_root: str) -> DataFrame:
+    """Row counts and columns of all builds published under ``warehouse_root``, with anomalies flagged."""
+    return monitoring.judge_builds(spark.read.parquet(f"{warehouse_root.rstrip('/')}/build_history"))
+
+
+def monitor_builds(
+    spark: SparkSession,
+    landing_root: str,
+    builds: Sequence[str] = ("2024-02", "2024-05", "2024-08", "2024-11", "2025-02"),
+    history: str | None = None,
+) -> DataFrame:
+    """Replay the builds after the given panel deliveries, so that the monitor starts with a history.
+
+    Each build sees the panel as delivered until then.  Replaying a build again replaces its entry.
+    """
+    history = history or f"{new_run_folder(spark, 'builds')}/build_history"
+    for build in builds:
+        book = LoanBook(spark, landing_root)
+        book.adopt("raw_panel", book.raw_panel.where(F.col(schemas.PANEL_PARTITION) <= build))
+        monitoring.record_build(build, {"fct_payment": book.fct_payment, "ecl_summary": book.ecl_summary()}, history)
+    return monitoring.judge_builds(spark.read.parquet(history))
+
+
 LOAN_COLUMNS = [
     "loan_id",
     "borrower_id",

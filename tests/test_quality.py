@@ -85,13 +85,14 @@ def test_gate_referential_integrity_and_row_count(spark):
 
 
 def test_volume_anomaly_flags_repeated_delivery(spark):
-    months = [(_dt.date(2024, m, 1),) for m in range(1, 7) for _ in range(100)]
+    months = [(_dt.date(2024, m, 1),) for m in range(1, 7) for _ in range(100 if m < 5 else 102)]
     months += [(_dt.date(2024, 7, 1),)] * 400
     df = spark.createDataFrame(months, "report_month date")
     rows = {r["report_month"].month: r for r in q.volume_anomalies(df).collect()}
     assert rows[1]["trailing_mean"] is None and not rows[1]["is_anomaly"]
-    assert rows[6]["z_score"] is None  # flat history: sd is 0
-    assert rows[7]["is_anomaly"] is False or rows[7]["z_score"] is None
+    assert rows[5]["z_score"] is None and not rows[5]["is_anomaly"]  # flat history: sd is 0
+    assert rows[7]["is_anomaly"] and rows[7]["z_score"] > 3
+    assert not rows[6]["is_anomaly"]
 
 
 def test_balance_identity_and_payment_rows(spark):
