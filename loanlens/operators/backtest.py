@@ -247,3 +247,49 @@ def backtest_acceptance(summary: DataFrame) -> DataFrame:
         "passed",
         F.coalesce(F.col("value").between(F.col("lower_bound"), F.col("upper_bound")), F.lit(False)),
     )
+
+
+def loss_parameter_backtest(payments: DataFrame, lgd_parameters: DataFrame, ead_parameters: DataFrame) -> DataFrame:
+    """LGD and card conversion rates in use beside those that the book's own defaulted accounts show.
+
+    Losses come from finished workouts: recoveries from the first default month on, discounted to it
+    at the loan's rate, against what was written off.  Conversion is the share of the limit left
+    twelve months before default that was drawn by then, over cards that had some left.
+    """
+    month, rate = F.col("months_on_book"), F.col("interest_rate")
+    first = F.min_by(F.struct("months_on_book", "beginning_balance_amount"), month).alias("_default")
+    defaults = payments.where("delinquency_bucket = 'default'").groupBy("loan_id").agg(first)
+    since = month - F.col("_default.months_on_book")
+    recovered = F.col("recovery_amount").cast("double") / F.pow(1 + rate / 12, since)
+    accounts = (
+        payments.join(defaults, "loan_id")
+        .groupBy("loan_id", "product_type")
+        .agg(
+            F.max(F.col("loan_status") == "recovery_complete").alias("_finished"),
+            F.sum(F.when(since >= 0, recovered)).alias("_recovered"),
+            F.sum("principal_writeoff_amount").cast("double").alias("_lost"),
+            F.max(F.when(since == -12, F.col("ending_balance_amount"))).cast("double").alias("_before"),
+            F.max("_default.beginning_balance_amount").cast("double").alias("_drawn"),
+            F.max("credit_limit_amount").cast("double").alias("_limit"),
+        )
+    )
+    finished = F.col("_finished")
+    converts = (F.col("product_type") == "credit_card") & (F.col("_before") < F.col("_limit"))
+    observed = accounts.groupBy("product_type").agg(
+        F.count_if(finished).alias("workout_count"),
+        (1 - F.try_divide(F.sum(F.when(finished, F.col("_recovered"))), F.sum(F.when(finished, F.col("_lost"))))).alias("observed_lgd"),
+        F.count_if(converts).alias("conversion_count"),
+        F.try_divide(
+            F.sum(F.when(converts, F.col("_drawn") - F.col("_before"))), F.sum(F.when(converts, F.col("_limit") - F.col("_before")))
+        ).alias("observed_ccf"),
+    )
+    rates = lgd_parameters.select("product_type", "lgd_rate").join(ead_parameters.select("product_type", "ccf_rate"), "product_type", "left")
+    return rates.join(observed, "product_type", "left").select(
+        "product_type",
+        F.coalesce("workout_count", F.lit(0)).alias("workout_count"),
+        "observed_lgd",
+        "lgd_rate",
+        F.coalesce("conversion_count", F.lit(0)).alias("conversion_count"),
+        "observed_ccf",
+        "ccf_rate",
+    )

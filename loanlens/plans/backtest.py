@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.functions import vocab
 from loanlens.operators import backtest as bt
 from loanlens.operators import quality
-from loanlens.plans.book import risk_book
+from loanlens.plans.book import LoanBook, risk_book
 from loanlens.session import new_run_folder
 from loanlens.sources import landing
 
@@ -85,3 +85,8 @@ def ecl_backtest_report(
     failed = acceptance.filter("NOT passed").count()
     log.info("backtest acceptance: %s check(s) failed; summary at %s", failed, summary_path)
     return summary
+
+
+def loss_parameter_backtest(spark: SparkSession, root: str) -> DataFrame:
+    book = LoanBook(spark, root)
+    return bt.loss_parameter_backtest(book.payments, book.lgd_parameters, book.ead_parameters)

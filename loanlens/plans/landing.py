@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.operators import deliveries, warehouse
+from loanlens.operators import completeness, deliveries, warehouse
 from loanlens.plans.book import LoanBook
 from loanlens.session import new_run_folder
 from loanlens.sources import landing, schemas
@@ -38,6 +38,18 @@ def read_performance_months(
     )
 
 
+def delivery_completeness(spark: SparkSession, root: str, missing_path: str | None = None) -> DataFrame:
+    """Report per month and product how complete the panel is; list the missing accounts with their months.
+
+    The list is written as Parquet to ``missing_path``, by default in a new folder.
+    """
+    book = LoanBook(spark, root, materialize=False)
+    months = completeness.account_months(book.loans, book.raw_panel)
+    missing = months.where("delay is null").select("loan_id", "product_type", "report_month")
+    landing.write_table(missing, missing_path or new_run_folder(spark, "missing"))
+    return completeness.delivery_completeness(months)
+
+
 def take_in_deliveries(spark: SparkSession, root: str, fact_root: str | None = None) -> DataFrame:
     """Add each panel delivery to the payment fact, oldest first, and return the ledger of deliveries.
 
