@@ -20,7 +20,8 @@ from pyspark.sql.types import DecimalType
 
 from loanlens.functions import columns as C
 from loanlens.functions import vocab
-from loanlens.operators.ecl import require_products
+from loanlens.operators import risk
+from loanlens.operators.ecl import markov_pd, require_products, transition_matrix
 
 SEGMENT = ["product_type", "score_band"]
 
@@ -293,3 +294,47 @@ def loss_parameter_backtest(payments: DataFrame, lgd_parameters: DataFrame, ead_
         "observed_ccf",
         "ccf_rate",
     )
+
+
+def pd_backtest(
+    payments: DataFrame,
+    dates: Sequence[str] = vocab.BACKTEST_DATES,
+    horizon_months: int = vocab.BACKTEST_HORIZON_MONTHS,
+) -> DataFrame:
+    """Default probabilities fitted on what was known at each date, beside the defaults of the months after it.
+
+    Bucket moves are counted once, by the month in which they were known; each date then pools the
+    counts up to it.  A segment and bucket without any such move to default has probability 0.
+    """
+    days = C.array_literal_dates(dates)
+    moves = risk.roll_rate_at_risk_rows(payments).groupBy(*SEGMENT, "from_bucket", "to_bucket", "known_from")
+    counts = moves.agg(F.count("*").alias("transition_loan_count"))
+    known = counts.select("*", F.explode(F.filter(days, lambda d: d >= F.col("known_from"))).alias("snapshot_date"))
+    by = ["snapshot_date", *SEGMENT]
+    fitted = markov_pd(transition_matrix(known, by), horizon_months, by=by).select(
+        *by, F.col("from_bucket").alias("delinquency_bucket"), F.col("pd_12_step").alias("_pd")
+    )
+
+    after = F.filter(days, lambda d: F.col("report_month").between(F.date_add(d, 1), F.add_months(d, int(horizon_months))))
+    defaults = (
+        payments.where("delinquency_bucket = 'default'")
+        .select("loan_id", F.explode(after).alias("snapshot_date"))
+        .distinct()
+        .withColumn("_defaulted", F.lit(True))
+    )
+    tested = portfolio_snapshots(payments, dates).where("loan_status = 'active' AND delinquency_bucket != 'default'")
+    observed = (
+        tested.join(defaults, ["snapshot_date", "loan_id"], "left")
+        .groupBy(*by, "delinquency_bucket")
+        .agg(F.count("*").alias("loan_count"), F.count_if("_defaulted").alias("observed_defaults"))
+    )
+    pd_12m = F.coalesce("_pd", F.lit(0.0))
+    return C.null_safe_join(observed, fitted, [*by, "delinquency_bucket"], "left").select(
+        *by,
+        "delinquency_bucket",
+        "loan_count",
+        pd_12m.alias("pd_12m"),
+        (F.col("loan_count") * pd_12m).alias("expected_defaults"),
+        "observed_defaults",
+        (F.col("observed_defaults") / F.col("loan_count")).alias("observed_rate"),
+    )

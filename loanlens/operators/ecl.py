@@ -17,6 +17,8 @@ Shape of the computation:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -46,27 +48,28 @@ def require_products(loans: DataFrame, params: DataFrame, table_name: str) -> Da
 # ------------------------------------------------------------------ PD model
 
 
-def transition_matrix(observations: DataFrame) -> DataFrame:
+def transition_matrix(observations: DataFrame, by: Sequence[str] = SEGMENT) -> DataFrame:
     """One-month transition probabilities per segment, pooled over periods.
 
     ``observations`` are one-month roll-rate observations.  Cells with no
     transitions are dropped; each segment gets ``default -> default`` = 1.
+    ``by`` names the columns that make a segment.
     """
     live = observations.filter(F.col("from_bucket") != "default")
-    counts = live.groupBy(*SEGMENT, "from_bucket", "to_bucket").agg(
+    counts = live.groupBy(*by, "from_bucket", "to_bucket").agg(
         F.sum("transition_loan_count").cast("long").alias("transition_count")
     )
-    totals = counts.groupBy(*SEGMENT, "from_bucket").agg(F.sum("transition_count").alias("_row_total"))
-    cells = C.null_safe_join(counts, totals, SEGMENT + ["from_bucket"], "inner")
+    totals = counts.groupBy(*by, "from_bucket").agg(F.sum("transition_count").alias("_row_total"))
+    cells = C.null_safe_join(counts, totals, [*by, "from_bucket"], "inner")
     cells = cells.filter(F.col("transition_count") > 0).select(
-        *SEGMENT,
+        *by,
         "from_bucket",
         "to_bucket",
         "transition_count",
         (F.col("transition_count") / F.col("_row_total")).cast("double").alias("probability"),
     )
-    absorbing = observations.select(*SEGMENT).distinct().select(
-        *SEGMENT,
+    absorbing = observations.select(*by).distinct().select(
+        *by,
         F.lit("default").alias("from_bucket"),
         F.lit("default").alias("to_bucket"),
         F.lit(0).cast("long").alias("transition_count"),
@@ -155,15 +158,16 @@ def markov_pd(
     matrix: DataFrame,
     horizon_short: int = vocab.PD_HORIZON_12M,
     horizon_long: int = vocab.PD_HORIZON_LIFETIME,
+    by: Sequence[str] = SEGMENT,
 ) -> DataFrame:
     """PD within 12 and 120 monthly steps from each live bucket, per segment.
 
     Missing cells are 0, so mass entering a bucket with no observed exits is
     lost.  Starts whose unrounded short-horizon PD is 0 have no row.
     """
-    per_segment = matrix.groupBy(*SEGMENT).agg(_matrix_column().alias("_m"))
+    per_segment = matrix.groupBy(*by).agg(_matrix_column().alias("_m"))
     folded = per_segment.select(
-        *SEGMENT,
+        *by,
         _fold_default_mass(F.col("_m"), horizon_short).alias("_v12"),
         _fold_default_mass(F.col("_m"), horizon_long).alias("_v120"),
     )
@@ -173,12 +177,12 @@ def markov_pd(
             for i, b in enumerate(vocab.LIVE_BUCKETS)
         ]
     )
-    exploded = folded.select(*SEGMENT, "_v12", "_v120", F.explode(starts).alias("_s"))
+    exploded = folded.select(*by, "_v12", "_v120", F.explode(starts).alias("_s"))
     idx = F.col("_s.i") + 1
     pd12 = F.element_at("_v12", idx)
     pd120 = F.element_at("_v120", idx)
     return exploded.filter(pd12 > 0).select(
-        *SEGMENT,
+        *by,
         F.col("_s.from_bucket").alias("from_bucket"),
         C.clamp(pd12).alias("pd_12_step"),
         C.clamp(pd120).alias("pd_120_step"),

@@ -29,7 +29,8 @@ def roll_rate_at_risk_rows(payments: DataFrame, period_months: int = 1) -> DataF
     One window over each loan's months gives the row k months later
     (a range frame, so gaps in the panel are respected) and the bucket
     preceding that later row.  The ``active`` filter comes after the window,
-    so closing rows still serve as the later row.
+    so closing rows still serve as the later row.  ``known_from`` is the month
+    in which both rows had been reported.
     """
     k = int(period_months)
     if k < 1:
@@ -52,6 +53,7 @@ def roll_rate_at_risk_rows(payments: DataFrame, period_months: int = 1) -> DataF
         F.count("months_on_book").over(at_k).alias("_has_later"),
         F.first("delinquency_bucket").over(at_k).alias("_later_bucket"),
         F.first("_prev_bucket").over(at_k).alias("_later_prev"),
+        F.first("report_month").over(at_k).alias("_later_month"),
     )
     moved = (~F.col("_later_bucket").eqNullSafe(F.col("_later_prev"))) & F.col("_later_prev").eqNullSafe(
         F.col("delinquency_bucket")
@@ -64,6 +66,7 @@ def roll_rate_at_risk_rows(payments: DataFrame, period_months: int = 1) -> DataF
         F.col("delinquency_bucket").alias("from_bucket"),
         F.when(moved, F.col("_later_bucket")).otherwise(F.col("delinquency_bucket")).alias("to_bucket"),
         F.col("beginning_balance_amount").alias("balance"),
+        F.greatest("report_month", "_later_month").alias("known_from"),
     )
 
 
@@ -83,12 +86,19 @@ def roll_rate_at_risk(payments: DataFrame, period_months: int = 1) -> DataFrame:
     )
 
 
+def roll_rate_moves(payments: DataFrame, period_months: int = 1) -> DataFrame:
+    """Accounts ``n`` and balance ``bal`` per cell and bucket they moved to.  Moves of disjoint accounts add up."""
+    rows = roll_rate_at_risk_rows(payments, period_months)
+    return rows.groupBy(*ROLL_CELL, "to_bucket").agg(F.count("*").alias("n"), F.sum("balance").alias("bal"))
+
+
 def roll_rate_observations(payments: DataFrame, period_months: int = 1) -> DataFrame:
     """Moves between buckets per cell, with a diagonal row for every at-risk cell."""
-    rows = roll_rate_at_risk_rows(payments, period_months)
-    movers = rows.groupBy(*ROLL_CELL, "to_bucket").agg(
-        F.count("*").alias("n"), F.sum("balance").alias("bal")
-    )
+    return observations_of_moves(roll_rate_moves(payments, period_months), period_months)
+
+
+def observations_of_moves(movers: DataFrame, period_months: int = 1) -> DataFrame:
+    """Observations from the moves of all accounts."""
     totals = movers.groupBy(*ROLL_CELL).agg(
         F.sum("n").alias("at_risk_loan_count"), F.sum("bal").alias("at_risk_balance")
     )
@@ -284,14 +294,19 @@ def cohort_payment_spine(payments: DataFrame, granularity: str = "quarter") -> D
 
 
 def prepayment_speed(spine: DataFrame) -> DataFrame:
-    """SMM and CPR of amortizing loans per cohort, product and MOB.
+    """SMM and CPR of amortizing loans per cohort, product and MOB."""
+    return prepayment_rates(prepayment_sums(spine))
+
+
+def prepayment_sums(spine: DataFrame) -> DataFrame:
+    """Balances and accounts behind the prepayment speeds.  Sums of disjoint loan-months add up.
 
     The spine has one row per loan and MOB, so within a (cohort, product,
     MOB) group each loan appears once and conditional counts are exact
     distinct counts without a distinct aggregate.
     """
     pool = (F.col("loan_status") == "active") & ~F.col("is_prepayment")
-    agg = (
+    return (
         spine.filter(F.col("is_amortizing"))
         .groupBy("origination_cohort_quarter", "product_type", "months_on_book")
         .agg(
@@ -303,11 +318,15 @@ def prepayment_speed(spine: DataFrame) -> DataFrame:
             F.count_if(F.col("is_prepayment")).cast("long").alias("prepaying_loan_count"),
         )
     )
+
+
+def prepayment_rates(sums: DataFrame) -> DataFrame:
+    """SMM and CPR from the summed balances."""
     smm = F.when(
         F.col("performing_pool_balance") != 0, C.safe_ratio("prepaid_balance", "performing_pool_balance")
     )
     cpr = F.lit(1.0) - F.pow(F.lit(1.0) - F.col("_smm"), F.lit(12.0))
-    return agg.withColumn("_smm", smm).select(
+    return sums.withColumn("_smm", smm).select(
         "origination_cohort_quarter",
         "product_type",
         F.col("months_on_book").cast("int").alias("months_on_book"),

@@ -90,3 +90,7 @@ def ecl_backtest_report(
 def loss_parameter_backtest(spark: SparkSession, root: str) -> DataFrame:
     book = LoanBook(spark, root)
     return bt.loss_parameter_backtest(book.payments, book.lgd_parameters, book.ead_parameters)
+
+
+def pd_backtest(spark: SparkSession, root: str, dates=vocab.BACKTEST_DATES) -> DataFrame:
+    return bt.pd_backtest(risk_book(spark, root).payments, dates)
