@@ -5,10 +5,12 @@
    are chained to the smallest of them, and connected components of these
    chains are clusters: every pair of similar sets lies inside one.
 3. Inside a cluster, signatures rule out pairs that cannot be similar, and the
-   intersections of the rest are counted on the whole sets.  A large cluster is
-   cut into tiles, and every pair of tiles is compared in a task of its own.
-   Only a spanning forest of the links leaves a task.
-4. Connected components of the confirmed links are the groups.
+   intersections of the rest are counted on the whole sets.  Only a spanning
+   forest of the links leaves a task.
+4. A large cluster is cut into tiles.  Each is compared within itself and with a
+   few leaders drawn from the whole cluster, which joins most similar documents.
+   Only documents outside the largest group so far are then compared with all others.
+5. Connected components of the confirmed links are the groups.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm import textscan
@@ -29,6 +31,8 @@ HASHES = 126
 #: Largest part of a cluster, in documents and in shingles, that one side of a comparison holds.
 TILE_DOCUMENTS = 512
 TILE_SHINGLES = 500_000
+#: Documents of a large cluster that every tile is compared with, on average.
+LEADERS = 16
 #: Shingles of small clusters that one task compares together.
 BIN_SHINGLES = 500_000
 
@@ -111,10 +115,9 @@ def _expand(width: int):
             for part in textscan.split_batch(batch, "text"):
                 shingles, first = shingle_sets(part["text"], width)
                 sets = [shingles[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-                columns = [part[c] for c in ("doc_id", "cluster", "tile", "tiles", "bins")]
+                columns = [part[c] for c in ("doc_id", "cluster", "part", "tasks")]
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(sets, pa.binary())],
-                    names=["doc_id", "cluster", "tile", "tiles", "bins", "shingles"],
+                    [*columns, pa.array(sets, pa.binary())], names=["doc_id", "cluster", "part", "tasks", "shingles"]
                 )
 
     return run
@@ -179,6 +182,60 @@ def _compare(percent: int):
     return run
 
 
+def _links(docs: DataFrame, planned: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between documents of one cluster that meet in a task; each goes to all of its ``tasks``."""
+    sets = docs.select("doc_id", "text").join(planned, "doc_id").select("doc_id", "cluster", "part", "tasks", "text")
+    sets = sets.mapInArrow(_expand(width), "doc_id long, cluster long, part long, tasks array<long>, shingles binary")
+    work = sets.select("doc_id", "cluster", "shingles", "part", F.explode("tasks").alias("task"))
+    return work.groupBy("part", "task").applyInPandas(_compare(percent), "u long, v long")
+
+
+def _tiles(within: Column) -> Column:
+    """Number of tiles that hold the documents ``within`` holds for."""
+    count, shingles = F.count_if(within), F.sum(F.when(within, F.col("n_shingles")).otherwise(0))
+    return F.greatest(F.ceil(count / TILE_DOCUMENTS), F.ceil(shingles / TILE_SHINGLES)).cast("long")
+
+
+def _first_tasks(members: DataFrame) -> DataFrame:
+    """Small clusters share tasks; each tile of a large one has a task, and leaders go to all of these."""
+    total = members.agg(F.sum("n_shingles")).first()[0] or 0
+    clusters = members.groupBy("cluster").agg(_tiles(F.lit(True)).alias("tiles"), F.count("*").alias("size"))
+    large, tiles = F.col("tiles") > 1, F.col("tiles")
+    leads = (F.pmod(F.xxhash64("doc_id", F.lit("leader")), F.col("size")) < LEADERS) & (F.col("n_shingles") <= TILE_SHINGLES // LEADERS)
+    return members.join(clusters, "cluster").select(
+        "doc_id",
+        "cluster",
+        "n_shingles",
+        large.alias("large"),
+        F.when(large, F.col("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(total // BIN_SHINGLES + 1))).alias("part"),
+        F.when(large & leads, F.sequence(F.lit(0).cast("long"), tiles - 1))
+        .when(large, F.array(F.pmod(F.xxhash64("doc_id"), tiles)))
+        .otherwise(F.array(F.lit(-1).cast("long")))
+        .alias("tasks"),
+    )
+
+
+def _remaining_tasks(large: DataFrame, groups: DataFrame) -> DataFrame:
+    """Tasks for documents outside the largest group of their cluster: each meets every other of the cluster.
+
+    Documents in the largest group are linked already and need no comparison with one another.
+    """
+    grouped = large.join(groups, large["doc_id"] == groups["node"], "left").select(
+        "doc_id", "cluster", "n_shingles", F.coalesce("component", "doc_id").alias("group")
+    )
+    sizes = grouped.groupBy("cluster", "group").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("cluster").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("n"))
+    split = spread_join(grouped, largest.where("n > 1").drop("n"), ["cluster"]).withColumn("apart", F.expr("group != largest"))
+    tiles = split.groupBy("cluster").agg(_tiles(F.col("apart")).alias("few"), _tiles(~F.col("apart")).alias("many"))
+    few, every = F.col("few"), F.col("few") + F.col("many")
+    number = F.xxhash64("doc_id")
+    tile = F.when(F.col("apart"), F.pmod(number, few)).otherwise(few + F.pmod(number, F.col("many")))
+    others = F.sequence(F.lit(0).cast("long"), F.when(F.col("apart"), every).otherwise(few) - 1)
+    placed = spread_join(split, tiles, ["cluster"]).withColumn("tile", tile)
+    tasks = F.transform(others, lambda other: F.least("tile", other) * every + F.greatest("tile", other))
+    return placed.select("doc_id", "cluster", F.col("cluster").alias("part"), tasks.alias("tasks"))
+
+
 def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents whose word-shingle sets are similar, directly or through others.
 
@@ -212,32 +269,11 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     members = clusters.union(roots).withColumnsRenamed({"node": "doc_id", "component": "cluster"})
     sizes = described.select("doc_id", "n_shingles").dropDuplicates(["doc_id"])
     members = saved(members.join(sizes, "doc_id"))
-    total = members.agg(F.sum("n_shingles")).first()[0] or 0
-    tiles = F.greatest(F.ceil(F.count("*") / TILE_DOCUMENTS), F.ceil(F.sum("n_shingles") / TILE_SHINGLES)).cast("int")
-    planned = members.join(members.groupBy("cluster").agg(tiles.alias("tiles")), "cluster").select(
-        "doc_id",
-        "cluster",
-        F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int").alias("tile"),
-        "tiles",
-        F.lit(int(total // BIN_SHINGLES) + 1).alias("bins"),
-    )
-    sets = (
-        docs.select("doc_id", "text").join(planned, "doc_id")
-        .select("doc_id", "cluster", "tile", "tiles", "bins", "text")
-        .mapInArrow(_expand(width), "doc_id long, cluster long, tile int, tiles int, bins int, shingles binary")
-    )
-    # every pair of tiles of a large cluster is a task's work; small clusters share one
-    other = F.when(F.col("tiles") > 1, F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(F.array(F.lit(0)))
-    work = sets.withColumn("other", F.explode(other)).select(
-        "doc_id",
-        "cluster",
-        "shingles",
-        F.when(F.col("tiles") > 1, F.col("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.col("bins"))).alias("part"),
-        F.when(F.col("tiles") > 1, F.least("tile", "other")).otherwise(-1).alias("low"),
-        F.greatest("tile", "other").alias("high"),
-    )
-    links = work.groupBy("part", "low", "high").applyInPandas(_compare(percent), "u long, v long")
-    groups = connected_components(links)
+    planned = saved(_first_tasks(members))
+    groups = connected_components(_links(docs, planned.drop("n_shingles", "large"), width, percent))
+    remaining = saved(_remaining_tasks(planned.where("large").select("doc_id", "cluster", "n_shingles"), groups))
+    if not remaining.isEmpty():
+        groups = connected_components(groups.toDF("u", "v").union(_links(docs, remaining, width, percent)))
     return (
         stands_for.join(groups, stands_for["first_id"] == groups["node"], "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
