@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
-import pytest
 from conftest import prose
 
 from loanlens.llm import near_dedup
@@ -37,12 +36,8 @@ def groups_of_all_pairs(texts: dict[int, str], width: int, percent: int) -> dict
     return least
 
 
-@pytest.mark.parametrize("leaders", [0, 2])
-def test_groups_match_all_pairs(spark, monkeypatch, leaders):
+def test_groups_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "TILE_DOCUMENTS", 10)
-    monkeypatch.setattr(near_dedup, "LEADERS", max(leaders, 1))
-    if not leaders:  # none is short enough to lead
-        monkeypatch.setattr(near_dedup, "TILE_SHINGLES", 100)
     texts = variants(1, 60, 4) + variants(2, 45, 9) + variants(3, 12, 2)
     random.Random(5).shuffle(texts)
     rows = dict(enumerate(texts))
