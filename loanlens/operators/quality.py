@@ -283,6 +283,17 @@ def volume_anomalies(panel: DataFrame, time_col: str = "report_month", min_histo
 # -------------------------------------------------------- credit invariants
 
 
+def check_score_bands(borrowers: DataFrame) -> DataFrame:
+    """Borrowers whose stored score band is not that of their credit score, with the band it should be.
+
+    A score outside all bands has none, and is reported too.
+    """
+    expected = C.score_band("credit_score")
+    return borrowers.where(~F.col("score_band").eqNullSafe(expected) | expected.isNull()).select(
+        "borrower_id", F.col("credit_score").cast("int").alias("credit_score"), "score_band", expected.alias("expected_band")
+    )
+
+
 def check_product_fields(loans: DataFrame, panel: DataFrame) -> DataFrame:
     """Cards carry a limit only; instalment loans principal, term and payment, no limit."""
     card = F.col("product_type") == "credit_card"

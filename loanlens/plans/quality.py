@@ -61,6 +61,10 @@ def validate_parameters(spark: SparkSession, root: str) -> DataFrame:
     return q.validate_parameters(b.scenarios, b.lgd_parameters, b.ead_parameters)
 
 
+def check_score_bands(spark: SparkSession, root: str) -> DataFrame:
+    return q.check_score_bands(LoanBook(spark, root, materialize=False).borrowers)
+
+
 def check_product_fields(spark: SparkSession, root: str) -> DataFrame:
     b = LoanBook(spark, root, materialize=False)
     return q.check_product_fields(b.loans, b.panel)
