@@ -64,8 +64,8 @@ def stage_loans(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_performance(raw: DataFrame) -> DataFrame:
-    """``period`` becomes ``months_on_book``; money columns gain ``_amount``."""
+def stage_performance(raw: DataFrame, *keep: str) -> DataFrame:
+    """``period`` becomes ``months_on_book``; money columns gain ``_amount``; columns named in ``keep`` stay."""
     return raw.select(
         "loan_id",
         "product_type",
@@ -76,6 +76,7 @@ def stage_performance(raw: DataFrame) -> DataFrame:
         "delinquency_bucket",
         "loan_status",
         "is_prepayment",
+        *keep,
     )
 
 

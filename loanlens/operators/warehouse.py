@@ -46,14 +46,6 @@ def dim_date(spark: SparkSession, start: str = "2020-01-01", end: str = "2030-01
     )
 
 
-def time_spine(spark: SparkSession, start: str = "2018-01-01", end: str = "2035-01-01") -> DataFrame:
-    """One ``date_day`` per day in ``[start, end)``."""
-    days = (_dt.date.fromisoformat(end) - _dt.date.fromisoformat(start)).days
-    return spark.range(0, max(days, 0)).select(
-        F.date_add(F.to_date(F.lit(start)), F.col("id").cast("int")).alias("date_day")
-    )
-
-
 PRODUCT_ROWS = (
     ("personal_loan", "Personal Loan", "installment"),
     ("auto_loan", "Auto Loan", "installment"),

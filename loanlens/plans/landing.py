@@ -54,24 +54,21 @@ def take_in_deliveries(spark: SparkSession, root: str, fact_root: str | None = N
     """Add each panel delivery to the payment fact, oldest first, and return the ledger of deliveries.
 
     The fact lies under ``fact_root`` (a new folder by default), one partition per
-    delivery.  Deliveries that are there already add nothing, so a run that
-    stopped can be repeated over the same folder.
+    delivery.  A loan-month belongs to the oldest delivery that brought it, so one pass
+    over the panel fills all partitions.  Rows that are there already add nothing: a run
+    that stopped can be repeated over the same folder.
     """
     book = LoanBook(spark, root)
     fact_root = fact_root or new_run_folder(spark, "payments")
-    loans = book.loans
-    months = sorted(r[0] for r in book.raw_panel.select(schemas.PANEL_PARTITION).distinct().collect())
-    schema = warehouse.fct_payment(warehouse.payment_rows(book.panel, loans)).schema
-    schema = schema.add(schemas.PANEL_PARTITION, "string")
-
-    def held() -> DataFrame | None:
-        try:
-            return spark.read.schema(schema).parquet(fact_root)
-        except AnalysisException:
-            return None
-
-    for month in months:
-        delivery = landing.read_performance(spark, root, [month])
-        rows = deliveries.new_payments(delivery, loans, held())
-        landing.write_table(rows, f"{fact_root}/{schemas.PANEL_PARTITION}={month}", mode="append")
-    return deliveries.delivery_ledger(book.raw_panel, loans, held())
+    schema = deliveries.new_payments(book.raw_panel, book.loans, None).schema
+
+    def held() -> DataFrame:
+        return spark.read.schema(schema).parquet(fact_root)
+
+    try:
+        before = held()
+    except AnalysisException:  # the first run: no folder yet
+        before = None
+    rows = deliveries.new_payments(book.raw_panel, book.loans, before)
+    landing.write_partitions(rows, fact_root, mode="append")
+    return deliveries.delivery_ledger(book.raw_panel, book.loans, held())

@@ -83,11 +83,3 @@ def borrower_version_as_of(spark: SparkSession, root: str) -> DataFrame:
 def borrower_version_at_event(spark: SparkSession, root: str) -> DataFrame:
     book = LoanBook(spark, root)
     return wh.borrower_version_at_event(book.fct_loan_origination, book.fct_loan_state_event, book.dim_borrower_scd2)
-
-
-def dim_date(spark: SparkSession, root: str | None = None) -> DataFrame:
-    return wh.dim_date(spark)
-
-
-def dim_product(spark: SparkSession, root: str | None = None) -> DataFrame:
-    return wh.dim_product(spark)

@@ -94,9 +94,7 @@ def write_landing(
 ) -> dict[str, str]:
     """Write the landing book as zstd Parquet, the panel partitioned by delivery month.
 
-    The panel is rebalanced by delivery month: adaptive execution splits a month
-    that holds a large share of the book (a repeated delivery) by its size and
-    joins small ones.  Returns the written paths.
+    Returns the written paths.
     """
     paths = {
         "borrowers": table_path(root, "borrowers"),
@@ -106,16 +104,21 @@ def write_landing(
     writer_opts = {"compression": "zstd"}
     borrowers.write.mode(mode).options(**writer_opts).parquet(paths["borrowers"])
     loans.write.mode(mode).options(**writer_opts).parquet(paths["loans"])
-    (
-        panel.hint("rebalance", schemas.PANEL_PARTITION)
-        .write.mode(mode)
-        .options(**writer_opts)
-        .partitionBy(schemas.PANEL_PARTITION)
-        .parquet(paths["monthly_performance"])
-    )
+    write_partitions(panel, paths["monthly_performance"], mode)
     return paths
 
 
+def write_partitions(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write ``df`` as zstd Parquet, one folder per delivery month.
+
+    Rows are rebalanced by delivery month: adaptive execution splits a month that
+    holds a large share of the rows (a repeated delivery) by its size and joins small ones.
+    """
+    spread = df.hint("rebalance", schemas.PANEL_PARTITION)
+    spread.write.mode(mode).option("compression", "zstd").partitionBy(schemas.PANEL_PARTITION).parquet(path)
+    return path
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     df.write.mode(mode).option("compression", "zstd").parquet(path)
     return path

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import math
+import shutil
 from decimal import Decimal
 
 import pytest
@@ -174,6 +175,11 @@ def test_deliveries(spark, folder, tmp_path):
     assert sorted(map(str, stored.collect())) == sorted(map(str, fact.collect()))
     again = landing.take_in_deliveries(spark, folder, held).orderBy("report_year_month").collect()
     assert again == ledger and spark.read.parquet(held).count() == 8
+    # a run that stopped with only one month written is finished by the next
+    partial = str(tmp_path / "partial")
+    shutil.copytree(f"{held}/report_year_month=2022-03", f"{partial}/report_year_month=2022-03")
+    resumed = landing.take_in_deliveries(spark, folder, partial).orderBy("report_year_month").collect()
+    assert resumed == ledger and spark.read.parquet(partial).count() == 8
 
 
 def test_parameter_files_keep_notes(spark, tmp_path):
