@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm import textscan
-from loanlens.llm.texts import documents
+from loanlens.llm.texts import documents, piece_of
 
 UNKNOWN = "und"
 #: Symbols that are parsed as one unit; a longer text continues with a new phrase in its next block.
@@ -149,9 +149,7 @@ def train_on(labelled: DataFrame, texts_per_language: int = 96, piece_chars: int
     wanted = F.lit(False)
     for lang, n in counts.items():
         wanted = wanted | ((F.col("lang") == lang) & (share < texts_per_language / n))
-    starts = F.greatest(F.length("text") - piece_chars, F.lit(0)) + 1
-    start = F.pmod(F.xxhash64("doc_id", F.lit("piece")), starts).cast("int") + 1
-    rows = labelled.where(wanted).select("doc_id", "lang", F.substring("text", start, F.lit(piece_chars)).alias("text"))
+    rows = labelled.where(wanted).select("doc_id", "lang", piece_of("text", "doc_id", piece_chars).alias("text"))
     sample = rows.toPandas().sort_values(["lang", "doc_id", "text"])
     return train({lang: pa.array(part["text"]) for lang, part in sample.groupby("lang")})
 

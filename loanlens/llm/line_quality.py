@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm import textscan
-from loanlens.llm.texts import documents
+from loanlens.llm.texts import documents, piece_of
 
 UPPER, LETTER, DIGIT, MARK, SPACE, STOP = range(6)
 LINE_BREAK = 10
@@ -210,9 +210,11 @@ def train(texts: pa.Array, good: np.ndarray, rounds: int = 150, rate: float = 0.
     return field
 
 
-def train_on(docs: DataFrame, labels: DataFrame, texts: int = 3000) -> LineField:
+def train_on(docs: DataFrame, labels: DataFrame, texts: int = 3000, piece_chars: int = 20_000) -> LineField:
     """Train on about ``texts`` labelled documents, half of them of either quality where there are enough.
 
+    Of a text longer than ``piece_chars`` a piece from anywhere in it is read, so the two
+    parameters bound what comes to the driver.  Scores are always given to whole texts.
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad, null unknown).
     """
     labels = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
@@ -222,7 +224,9 @@ def train_on(docs: DataFrame, labels: DataFrame, texts: int = 3000) -> LineField
     for quality, n in counts.items():
         wanted = wanted | ((F.col("quality") == quality) & (share < texts / 2 / n))
     chosen = labels.where(wanted)
-    sample = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality").toPandas()
+    sample = docs.join(F.broadcast(chosen), "doc_id").select(
+        "doc_id", piece_of("text", "doc_id", piece_chars).alias("text"), "quality"
+    ).toPandas()
     sample = sample.sort_values("doc_id", kind="stable")
     return train(pa.array(sample["text"], pa.string(), from_pandas=True), sample["quality"].to_numpy(np.int64))
 

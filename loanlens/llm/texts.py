@@ -39,6 +39,13 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def piece_of(text: str, key: str, chars: int) -> Column:
+    """At most ``chars`` characters of column ``text``, from a place that the hash of column ``key`` chooses."""
+    places = F.greatest(F.length(text) - chars, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64(key, F.lit("piece")), places).cast("int") + 1
+    return F.substring(text, start, F.lit(chars))
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]

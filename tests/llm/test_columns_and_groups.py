@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loanlens.llm import components, exact_dedup, language_id, line_quality, outliers, packing, sharding
+from loanlens.llm.texts import piece_of
 
 
 def test_small_groups_of_equal_texts_share_a_shard(spark):
@@ -50,6 +51,15 @@ def test_language_pieces_come_from_the_whole_text(spark):
     assert {r["doc_id"]: r["lang_pred"] for r in language_id.identify(unseen, model).collect()} == {1: "aa", 2: "oo"}
 
 
+def test_pieces_are_bounded_and_lie_in_their_texts(spark):
+    texts = [None, "", "short", *("".join(chr(97 + (i * k) % 26) for i in range(300)) for k in (1, 3, 5, 7, 9))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = {r["doc_id"]: r["piece"] for r in docs.select("doc_id", piece_of("text", "doc_id", 40).alias("piece")).collect()}
+    assert [pieces[i] for i in range(3)] == [None, "", "short"]
+    assert all(len(pieces[i]) == 40 and pieces[i] in texts[i] for i in range(3, 8))
+    assert len({texts[i].index(pieces[i]) for i in range(3, 8)}) > 1
+
+
 @pytest.mark.parametrize("text", ["a <|endoftext|> b", "<|endoftext|>", "a  <|endoftext|>  b\n", "<|endoftext|", "a  b"])
 def test_packing_gives_special_tokens_their_ids(text):
     file = packing.default_tokenizer()
