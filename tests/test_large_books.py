@@ -29,3 +29,11 @@ def plan(df) -> str:
 @pytest.mark.parametrize("query", [servicing.apply_installments, servicing.age_delinquency])
 def test_schedules_are_not_gathered_in_the_driver(spark, book_folder, query):
     assert "Broadcast" not in plan(query(spark, book_folder))
+
+
+def test_panel_is_shuffled_once_for_copies_and_windows(spark, book_folder):
+    panel = staging.distinct_performance(LoanBook(spark, book_folder).staged_panel)
+    rows = panel.withColumn("n", F.count("*").over(Window.partitionBy("loan_id").orderBy("months_on_book")))
+    text = plan(rows)
+    assert text.count("Exchange") == 1 and "HashAggregate" not in text
+    assert rows.count() == 5
