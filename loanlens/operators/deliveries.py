@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions import columns as C
 from loanlens.operators import staging, warehouse
 from loanlens.sources.schemas import PANEL_PARTITION
 
@@ -14,21 +15,17 @@ KEY = ["loan_id", "months_on_book"]
 def first_deliveries(panel: DataFrame) -> DataFrame:
     """Each loan-month of the panel once, in the month of the oldest delivery that brought it.
 
-    Repeated rows are whole copies apart from their delivery.  The month is compared as a
-    date and the text columns are part of the key, so that rows meet in a hash aggregate.
+    Repeated rows are whole copies apart from their delivery.
     """
     key = ["loan_id", "period", "product_type", "delinquency_bucket", "loan_status"]
-    rest = [c for c in panel.columns if c not in [*key, PANEL_PARTITION]]
-    oldest = F.min(F.to_date(F.concat(F.col(PANEL_PARTITION), F.lit("-01"))))
-    once = panel.groupBy(*key).agg(oldest.alias("_delivered"), *[F.first(c).alias(c) for c in rest])
-    return once.withColumn(PANEL_PARTITION, F.date_format("_delivered", "yyyy-MM")).drop("_delivered")
+    return staging.first_of_copies(panel, key, PANEL_PARTITION)
 
 
 def new_payments(panel: DataFrame, loans: DataFrame, held: DataFrame | None) -> DataFrame:
     """Payment-fact rows of known accounts that are not ``held`` yet, each with its first delivery."""
     staged = staging.stage_performance(first_deliveries(panel), PANEL_PARTITION)
     rows = warehouse.payment_rows(staged, loans).select(*warehouse.PAYMENT_COLUMNS, PANEL_PARTITION)
-    return rows if held is None else rows.join(held.select(*KEY), KEY, "left_anti")
+    return rows if held is None else C.join_accounts(rows, held.select(*KEY), KEY, "left_anti")
 
 
 def delivery_ledger(panel: DataFrame, loans: DataFrame, fact: DataFrame) -> DataFrame:

@@ -37,3 +37,12 @@ def test_panel_is_shuffled_once_for_copies_and_windows(spark, book_folder):
     text = plan(rows)
     assert text.count("Exchange") == 1 and "HashAggregate" not in text
     assert rows.count() == 5
+
+
+def test_deliveries_are_shuffled_once(spark, book_folder):
+    from loanlens.operators.deliveries import first_deliveries
+
+    rows = first_deliveries(LoanBook(spark, book_folder).raw_panel)
+    assert "Aggregate" not in plan(rows)
+    months = {(r["loan_id"], r["period"]): r["report_year_month"] for r in rows.collect()}
+    assert len(months) == 5 and months["L1", 2] == "2023-03"
