@@ -46,3 +46,13 @@ def test_deliveries_are_shuffled_once(spark, book_folder):
     assert "Aggregate" not in plan(rows)
     months = {(r["loan_id"], r["period"]): r["report_year_month"] for r in rows.collect()}
     assert len(months) == 5 and months["L1", 2] == "2023-03"
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        servicing.card_arrears,
+    ],
+)
+def test_columns_that_no_step_reads_are_not_kept(spark, book_folder, query):
+    assert "utilization_rate" not in plan(query(spark, book_folder))
