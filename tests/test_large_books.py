@@ -52,6 +52,7 @@ def test_deliveries_are_shuffled_once(spark, book_folder):
     "query",
     [
         servicing.card_arrears,
+        servicing.expected_cash_flows,
     ],
 )
 def test_columns_that_no_step_reads_are_not_kept(spark, book_folder, query):
