@@ -81,5 +81,6 @@ def borrower_version_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def borrower_version_at_event(spark: SparkSession, root: str) -> DataFrame:
-    book = LoanBook(spark, root)
+    columns = ["loan_id", "borrower_id", "months_on_book", "report_month", "product_type", "delinquency_bucket", "loan_status"]
+    book = LoanBook(spark, root, payment_columns=columns)
     return wh.borrower_version_at_event(book.fct_loan_origination, book.fct_loan_state_event, book.dim_borrower_scd2)
