@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators import quality as q
+from loanlens.operators.warehouse import RISK_COLUMNS
 from loanlens.plans.book import LoanBook, risk_book
 from loanlens.session import new_run_folder
 from loanlens.sources import landing, schemas
@@ -84,8 +85,8 @@ def check_payment_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_principal_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    b = LoanBook(spark, root)
-    return q.check_principal_reconciliation(b.fct_payment, b.fct_loan_origination, b.fct_loan_lifecycle)
+    b = LoanBook(spark, root, payment_columns=[*RISK_COLUMNS, "principal_paid_amount"])
+    return q.check_principal_reconciliation(b.payments, b.fct_loan_origination, b.fct_loan_lifecycle)
 
 
 def check_balance_identity(spark: SparkSession, root: str) -> DataFrame:
