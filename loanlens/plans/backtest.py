@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.functions import vocab
 from loanlens.operators import backtest as bt
 from loanlens.operators import quality
+from loanlens.operators.warehouse import RISK_COLUMNS
 from loanlens.plans.book import LoanBook, risk_book
 from loanlens.session import new_run_folder
 from loanlens.sources import landing
@@ -88,7 +89,7 @@ def ecl_backtest_report(
 
 
 def loss_parameter_backtest(spark: SparkSession, root: str) -> DataFrame:
-    book = LoanBook(spark, root)
+    book = LoanBook(spark, root, payment_columns=[*RISK_COLUMNS, "interest_rate"])
     return bt.loss_parameter_backtest(book.payments, book.lgd_parameters, book.ead_parameters)
 
 

@@ -56,6 +56,7 @@ def test_deliveries_are_shuffled_once(spark, book_folder):
         warehouse.borrower_version_at_event,
         quality_jobs.check_current_state,
         quality_jobs.check_principal_reconciliation,
+        backtest.loss_parameter_backtest,
     ],
 )
 def test_columns_that_no_step_reads_are_not_kept(spark, book_folder, query):
