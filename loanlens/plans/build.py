@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions import vocab
-from loanlens.operators import ecl, monitoring
+from loanlens.operators import deliveries, ecl, monitoring, staging
 from loanlens.operators import quality as q
 from loanlens.operators import warehouse as wh
 from loanlens.plans import quality as quality_jobs
 from loanlens.plans.backtest import require_valid
 from loanlens.plans.book import LoanBook
-from loanlens.session import new_run_folder
+from loanlens.session import new_run_folder, stored
 from loanlens.sources import landing, schemas
 
 
@@ -153,11 +153,16 @@ def monitor_builds(
     """Replay the builds after the given panel deliveries, so that the monitor starts with a history.
 
     Each build sees the panel as delivered until then.  Replaying a build again replaces its entry.
+    The payment rows of all builds are prepared once, each with the delivery that first brought it.
     """
     history = history or f"{new_run_folder(spark, 'builds')}/build_history"
+    whole = LoanBook(spark, landing_root)
+    panel = staging.stage_performance(deliveries.first_deliveries(whole.raw_panel), schemas.PANEL_PARTITION)
+    payments = stored(wh.payment_rows(panel, whole.loans), "payments")
     for build in builds:
         book = LoanBook(spark, landing_root)
-        book.adopt("raw_panel", book.raw_panel.where(F.col(schemas.PANEL_PARTITION) <= build))
+        book.adopt("loans", whole.loans)
+        book.adopt("payments", payments.where(F.col(schemas.PANEL_PARTITION) <= build))
         monitoring.record_build(build, {"fct_payment": book.fct_payment, "ecl_summary": book.ecl_summary()}, history)
     return monitoring.judge_builds(spark.read.parquet(history))
 

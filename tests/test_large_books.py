@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loanlens.operators import quality, staging
-from loanlens.plans import backtest, servicing, warehouse
+from loanlens.plans import backtest, build, servicing, warehouse
 from loanlens.plans import quality as quality_jobs
 from loanlens.plans.book import LoanBook
 
@@ -61,3 +61,8 @@ def test_deliveries_are_shuffled_once(spark, book_folder):
 )
 def test_columns_that_no_step_reads_are_not_kept(spark, book_folder, query):
     assert "utilization_rate" not in plan(query(spark, book_folder))
+
+
+def test_replayed_builds_count_a_repeated_row_once(spark, book_folder):
+    rows = build.monitor_builds(spark, book_folder, ("2023-03", "2023-04")).where("table_name = 'fct_payment'")
+    assert {r["build"]: r["row_count"] for r in rows.collect()} == {"2023-03": 4, "2023-04": 5}
