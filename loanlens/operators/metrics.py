@@ -167,7 +167,7 @@ def metric_by_loan_attribute(
 ) -> DataFrame:
     """Default rate sliced by an origination attribute via one many-to-one join on loan_id."""
     attrs = originations.select("loan_id", F.col(attribute).alias(alias))
-    joined = lifecycle.select("loan_id", "is_defaulted").join(attrs, "loan_id", "left")
+    joined = C.join_accounts(lifecycle.select("loan_id", "is_defaulted"), attrs, how="left")
     return default_rate(joined, by=(alias,))
 
 

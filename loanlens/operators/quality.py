@@ -135,7 +135,7 @@ def relationship_orphans(child: DataFrame, col: str, parent: DataFrame, key: str
         F.count("*").cast("long").alias("child_row_count")
     )
     parents = parent.select(F.col(key).alias("key_value")).distinct()
-    return counts.join(parents, "key_value", "left_anti").select(
+    return C.join_accounts(counts, parents, "key_value", "left_anti").select(
         F.lit(relation).alias("relation"), "key_value", "child_row_count"
     )
 
@@ -230,7 +230,7 @@ def gate_referential_integrity(facts: Mapping[str, DataFrame], dim_loan: DataFra
     """Orphan rows of each fact against the loan dimension."""
     keys = dim_loan.select("loan_id").distinct()
     parts = [
-        df.select("loan_id").join(keys, "loan_id", "left_anti").agg(F.count("*").cast("long").alias("orphan_count")).select(
+        C.join_accounts(df.select("loan_id"), keys, how="left_anti").agg(F.count("*").cast("long").alias("orphan_count")).select(
             F.lit(name).alias("table_name"), "orphan_count"
         )
         for name, df in facts.items()
@@ -320,7 +320,7 @@ def check_current_state(state: DataFrame, payments: DataFrame) -> DataFrame:
     last = payments.groupBy("loan_id").agg(
         F.max_by(F.struct("delinquency_bucket", "loan_status"), "months_on_book").alias("_l")
     )
-    j = state.join(last, "loan_id", "inner")
+    j = C.join_accounts(state, last)
     diff = ~F.col("current_bucket").eqNullSafe(F.col("_l.delinquency_bucket")) | ~F.col("current_status").eqNullSafe(
         F.col("_l.loan_status")
     )
@@ -360,12 +360,13 @@ def check_principal_reconciliation(payments: DataFrame, originations: DataFrame,
     closed = lifecycle.filter(F.col("is_terminal")).select("loan_id")
     loans = originations.filter(C.is_amortizing("product_type") & F.col("principal_amount").isNotNull()).select(
         "loan_id", "principal_amount"
-    ).join(closed, "loan_id", "left_semi")
+    )
+    loans = C.join_accounts(loans, closed, how="left_semi")
     sums = payments.groupBy("loan_id").agg(
         F.sum("principal_paid_amount").cast("decimal(18,2)").alias("principal_paid"),
         F.sum("principal_writeoff_amount").cast("decimal(18,2)").alias("written_off"),
     )
-    j = loans.join(sums, "loan_id", "inner")
+    j = C.join_accounts(loans, sums)
     diff = (F.col("principal_paid") + F.col("written_off") - F.col("principal_amount")).cast("decimal(18,2)")
     return j.select("loan_id", "principal_amount", "principal_paid", "written_off", diff.alias("difference")).filter(
         F.abs(F.col("difference")) > F.lit(tolerance)

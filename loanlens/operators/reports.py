@@ -43,7 +43,7 @@ def origination_by_product(originations: DataFrame) -> DataFrame:
 def cohort_risk(lifecycle: DataFrame, originations: DataFrame) -> DataFrame:
     """Lifetime default and prepayment shares by origination tier and product."""
     tiers = originations.select("loan_id", F.col("score_band").alias("_tier"))
-    j = lifecycle.select("loan_id", "product_type", "is_defaulted", "is_prepaid").join(tiers, "loan_id", "left")
+    j = C.join_accounts(lifecycle.select("loan_id", "product_type", "is_defaulted", "is_prepaid"), tiers, how="left")
     return j.groupBy(F.col("_tier").alias("score_band"), "product_type").agg(
         F.count("*").cast("long").alias("loan_count"),
         F.avg(F.col("is_defaulted").cast("double")).alias("default_share"),

@@ -31,6 +31,14 @@ def test_schedules_are_not_gathered_in_the_driver(spark, book_folder, query):
     assert "Broadcast" not in plan(query(spark, book_folder))
 
 
+def test_account_tables_are_not_gathered_in_the_driver(spark, book_folder):
+    loans = spark.read.parquet(f"{book_folder}/loans.parquet")
+    panel = spark.read.parquet(f"{book_folder}/monthly_performance.parquet")
+    gate = quality.gate_referential_integrity({"monthly_performance": panel}, loans)
+    assert "BroadcastHashJoin" not in plan(gate)
+    assert gate.first()["orphan_count"] == 0
+
+
 def test_panel_is_shuffled_once_for_copies_and_windows(spark, book_folder):
     panel = staging.distinct_performance(LoanBook(spark, book_folder).staged_panel)
     rows = panel.withColumn("n", F.count("*").over(Window.partitionBy("loan_id").orderBy("months_on_book")))
