@@ -47,6 +47,21 @@ def test_panel_is_shuffled_once_for_copies_and_windows(spark, book_folder):
     assert rows.count() == 5
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        warehouse.borrower_monthly_delinquency,
+    ],
+)
+def test_parts_by_loan_do_not_grow_with_the_panel(spark, book_folder, monkeypatch, query):
+    expected = query(spark, book_folder).collect()
+    monkeypatch.setattr(staging, "SMALL_PANEL_ROWS", 5)
+    monkeypatch.setattr(staging, "MOST_ROWS_IN_A_PART", 1)
+    rows = query(spark, book_folder)
+    assert "hashpartitioning(loan_id" in plan(rows) and ", 7), REPARTITION_BY_NUM" in plan(rows)
+    assert sorted(rows.collect(), key=str) == sorted(expected, key=str)
+
+
 def test_deliveries_are_shuffled_once(spark, book_folder):
     from loanlens.operators.deliveries import first_deliveries
 
