@@ -38,6 +38,8 @@ SLICE_TOKENS = 500_000
 PART_LENGTH = 1_000_000
 CUT = regex.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
 ID_BITS = 20
+#: Blocks are rows of many megabytes, and Parquet keeps a row group in memory: it looks at its size after each row.
+FEW_ROWS_AT_ONCE = {"parquet.block.size": 32_000_000, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 
 
 def byte_sizes(tokens: dict[int, bytes]) -> np.ndarray:
@@ -261,28 +263,25 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, with_groups:
     ids like ``1,2|3;4|5,6``.  Texts that are null, empty or not given back by both tokenizers have
     zeros and an empty digest.  Repeated rows count as often as they come.
     """
-    blocks = stored(aligned_blocks(docs, byte_file, piece_file, with_groups), "alignment")
+    blocks = stored(aligned_blocks(docs, byte_file, piece_file, with_groups), "alignment", **FEW_ROWS_AT_ONCE)
     codes = blocks.select("block", F.posexplode("pair").alias("code", "pair")).join(pair_counts(blocks), "pair")
-    usual = codes.groupBy("block").agg(F.collect_list(F.struct("code", "count", "best")).alias("usual"))
-    usual = usual.select("block", *[F.col(f"usual.{c}").alias(f"usual_{c}") for c in ("code", "count", "best")])
+    usual = codes.select(F.col("block").alias("of_block"), "code", "count", "best")
     kept = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", *["groups"] * with_groups]
     columns = [*kept, "n_best", "count_sum"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = {name: batch[name].slice(i, 1).flatten() for name in batch.schema.names if name != "block"}
-                code, times = row["code"].to_numpy(), row["times"].to_numpy()
-                through = np.concatenate([[0], np.cumsum(row["n_pairs"].to_numpy())])
-                for name, value in (("n_best", "usual_best"), ("count_sum", "usual_count")):
-                    of_code = np.zeros(len(row["pair"]), np.int64)
-                    of_code[row["usual_code"].to_numpy()] = row[value].to_numpy(zero_copy_only=False)
-                    sums = np.concatenate([[0], np.cumsum(of_code[code] * times)])
-                    row[name] = pa.array(np.diff(sums[through]))
-                yield pa.RecordBatch.from_arrays([row[c] for c in columns], columns)
+    def run(block: pa.Table, usual: pa.Table) -> pa.Table:
+        row = {name: block[name].combine_chunks().flatten() for name in block.column_names if name != "block"}
+        code, times = row["code"].to_numpy(), row["times"].to_numpy()
+        through = np.concatenate([[0], np.cumsum(row["n_pairs"].to_numpy())])
+        for name, value in (("n_best", "best"), ("count_sum", "count")):
+            of_code = np.zeros(len(row["pair"]), np.int64)
+            of_code[usual["code"].to_numpy()] = usual[value].to_numpy()
+            sums = np.concatenate([[0], np.cumsum(of_code[code] * times)])
+            row[name] = pa.array(np.diff(sums[through]))
+        return pa.table([row[c] for c in columns], columns)
 
     schema = ", ".join(f"{c} {'string' if c.startswith('groups') else 'long'}" for c in columns)
-    return blocks.join(usual, "block", "left").mapInArrow(run, schema)
+    return blocks.groupBy("block").cogroup(usual.groupBy("of_block")).applyInArrow(run, schema)
 
 
 def align_documents(spark: SparkSession, folder: str, byte_file: str | None = None, piece_file: str | None = None) -> DataFrame:

@@ -51,8 +51,11 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written as Parquet to a new folder in the cluster's shared checkpoint folder; for wide or bulky rows."""
+def stored(df: DataFrame, label: str, **options) -> DataFrame:
+    """``df`` written as Parquet to a new folder in the cluster's shared checkpoint folder; for wide or bulky rows.
+
+    ``options`` are those of the Parquet writer.
+    """
     path = new_run_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -87,3 +88,14 @@ def test_all_documents_return(spark, odd_folder, odd_rows, empty_folder):
     found = alignment.align_documents(spark, odd_folder).collect()
     assert sorted(r["doc_id"] for r in found) == sorted(r[0] for r in odd_rows)
     assert alignment.align_documents(spark, empty_folder).count() == 0
+
+
+def test_blocks_are_not_held_together(spark, files, monkeypatch):
+    monkeypatch.setattr(alignment, "BLOCK_BYTES", 1)
+    monkeypatch.setitem(alignment.FEW_ROWS_AT_ONCE, "parquet.block.size", 1)
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(5)], "doc_id long, text string").coalesce(1)
+    found = alignment.align_tokens(docs, *files)
+    stored = [pq.ParquetFile(path.removeprefix("file:").replace("///", "/")).metadata for path in found.inputFiles()]
+    assert sum(f.num_rows for f in stored) == 5 and all(f.num_row_groups == f.num_rows for f in stored)
+    assert "collect_list" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 5
