@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loanlens.operators import quality, staging
-from loanlens.plans import backtest, build, servicing, warehouse
+from loanlens.plans import backtest, build, metrics, servicing, warehouse
 from loanlens.plans import quality as quality_jobs
 from loanlens.plans.book import LoanBook
 
@@ -54,6 +54,7 @@ def test_panel_is_shuffled_once_for_copies_and_windows(spark, book_folder):
         warehouse.dim_loan_current_state,
         warehouse.loan_state_as_of,
         quality_jobs.check_legal_transitions,
+        metrics.delinquency_rate,
     ],
 )
 def test_parts_by_loan_do_not_grow_with_the_panel(spark, book_folder, monkeypatch, query):
