@@ -57,6 +57,7 @@ def test_panel_is_shuffled_once_for_copies_and_windows(spark, book_folder):
         metrics.delinquency_rate,
         metrics.delinquency_rate_by_months_on_book,
         metrics.metrics_table,
+        metrics.portfolio_kpis,
     ],
 )
 def test_parts_by_loan_do_not_grow_with_the_panel(spark, book_folder, monkeypatch, query):
