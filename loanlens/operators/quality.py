@@ -294,8 +294,17 @@ def check_score_bands(borrowers: DataFrame) -> DataFrame:
     )
 
 
-def check_product_fields(loans: DataFrame, panel: DataFrame) -> DataFrame:
-    """Cards carry a limit only; instalment loans principal, term and payment, no limit."""
+def _once(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One of the rows that are equal in ``key``; all rows if no key is given."""
+    return rows.dropDuplicates(list(key)) if key else rows
+
+
+def check_product_fields(loans: DataFrame, panel: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """Cards carry a limit only; instalment loans principal, term and payment, no limit.
+
+    If ``panel`` may hold copies of a row, name the columns that tell rows apart in ``key``.  Copies
+    are dropped among the rows found, so the panel itself is not shuffled.
+    """
     card = F.col("product_type") == "credit_card"
     has_p = F.col("principal_amount").isNotNull()
     has_t = F.col("term_months").isNotNull()
@@ -306,7 +315,7 @@ def check_product_fields(loans: DataFrame, panel: DataFrame) -> DataFrame:
         F.lit("loans").alias("source"), "loan_id", F.lit(None).cast("int").alias("period"), "product_type"
     )
     util = F.col("utilization_rate").isNotNull()
-    b = panel.filter(F.when(card, ~util).otherwise(util)).select(
+    b = _once(panel.filter(F.when(card, ~util).otherwise(util)), key).select(
         F.lit("monthly_performance").alias("source"),
         "loan_id",
         F.col("months_on_book").cast("int").alias("period"),
@@ -373,8 +382,11 @@ def check_principal_reconciliation(payments: DataFrame, originations: DataFrame,
     )
 
 
-def check_balance_identity(panel: DataFrame) -> DataFrame:
-    """Rows breaking ending = beginning + draw + interest charged - interest paid - principal paid - write-off."""
+def check_balance_identity(panel: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """Rows breaking ending = beginning + draw + interest charged - interest paid - principal paid - write-off.
+
+    ``key`` is that of :func:`check_product_fields`.
+    """
     expected = (
         F.col("beginning_balance_amount")
         + F.col("draw_amount")
@@ -384,8 +396,8 @@ def check_balance_identity(panel: DataFrame) -> DataFrame:
         - F.col("principal_writeoff_amount")
     )
     diff = (F.col("ending_balance_amount") - expected).cast("decimal(14,2)")
-    return panel.select("loan_id", F.col("months_on_book").cast("int").alias("period"), diff.alias("difference")).filter(
-        F.col("difference") != 0
+    return _once(panel.filter(diff != 0), key).select(
+        "loan_id", F.col("months_on_book").cast("int").alias("period"), diff.alias("difference")
     )
 
 

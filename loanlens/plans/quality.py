@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators import quality as q
+from loanlens.operators.staging import PANEL_KEY
 from loanlens.operators.warehouse import RISK_COLUMNS
 from loanlens.plans.book import LoanBook, risk_book
 from loanlens.session import new_run_folder
@@ -68,7 +69,7 @@ def check_score_bands(spark: SparkSession, root: str) -> DataFrame:
 
 def check_product_fields(spark: SparkSession, root: str) -> DataFrame:
     b = LoanBook(spark, root, materialize=False)
-    return q.check_product_fields(b.loans, b.panel)
+    return q.check_product_fields(b.loans, b.staged_panel, PANEL_KEY)
 
 
 def check_current_state(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +91,7 @@ def check_principal_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_balance_identity(spark: SparkSession, root: str) -> DataFrame:
-    return q.check_balance_identity(LoanBook(spark, root, materialize=False).panel)
+    return q.check_balance_identity(LoanBook(spark, root, materialize=False).staged_panel, PANEL_KEY)
 
 
 def check_scd2(spark: SparkSession, root: str) -> DataFrame:
@@ -196,14 +197,14 @@ def all_checks(spark: SparkSession, root: str, book: LoanBook | None = None) ->
         "check_relationship": q.check_relationship(b.raw_borrowers, b.raw_loans, b.raw_panel, b.watchlist),
         "check_contract": q.check_contract(spark, stored),
         "validate_parameters": q.validate_parameters(b.scenarios, b.lgd_parameters, b.ead_parameters),
-        "check_product_fields": q.check_product_fields(b.loans, b.panel),
+        "check_product_fields": q.check_product_fields(b.loans, b.staged_panel, PANEL_KEY),
         "check_current_state": q.check_current_state(b.dim_loan_current_state, b.payments),
         "check_milestone_order": q.check_milestone_order(b.fct_loan_lifecycle),
         "check_payment_rows": q.check_payment_rows(b.fct_payment),
         "check_principal_reconciliation": q.check_principal_reconciliation(
             b.fct_payment, b.fct_loan_origination, b.fct_loan_lifecycle
         ),
-        "check_balance_identity": q.check_balance_identity(b.panel),
+        "check_balance_identity": q.check_balance_identity(b.staged_panel, PANEL_KEY),
         "check_scd2": q.check_scd2(b.dim_borrower_scd2),
         "check_legal_transitions": q.check_legal_transitions(b.fct_loan_state_event),
         "check_roll_rates": q.check_roll_rates(b.roll_rate_matrix(1)),

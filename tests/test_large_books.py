@@ -96,3 +96,13 @@ def test_columns_that_no_step_reads_are_not_kept(spark, book_folder, query):
 def test_replayed_builds_count_a_repeated_row_once(spark, book_folder):
     rows = build.monitor_builds(spark, book_folder, ("2023-03", "2023-04")).where("table_name = 'fct_payment'")
     assert {r["build"]: r["row_count"] for r in rows.collect()} == {"2023-03": 4, "2023-04": 5}
+
+
+@pytest.mark.parametrize("query", [quality_jobs.check_balance_identity, quality_jobs.check_product_fields])
+def test_panel_checks_shuffle_only_the_rows_they_find(spark, tmp_path, query):
+    # made up: a balance that does not add up, on a card row without utilisation, delivered twice
+    wrong = [panel_row("L1", "credit_card", "2023-01", 1, end="999.00", ym=ym) for ym in ("2023-02", "2023-05")]
+    root = write_book(spark, str(tmp_path / "book"), [borrower("B1")], [card_loan("L1", "B1", "2023-01")], wrong)
+    rows = query(spark, root)
+    assert "Window" not in plan(rows)  # which would take in the whole panel
+    assert [(r["loan_id"], r["period"]) for r in rows.collect()] == [("L1", 1)]
