@@ -100,7 +100,7 @@ def require_gates(book: LoanBook, tables: dict[str, DataFrame], history: str, bu
     facts = ("fct_payment", "fct_loan_origination", "fct_loan_state_event", "fct_loan_lifecycle", "ecl_allowance")
     checks["gate_referential_integrity"] = q.gate_referential_integrity({f: tables[f] for f in facts}, tables["dim_loan"])
     run_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    q.append_history(q.quality_report(checks, run_at), history)
+    quality_jobs.record_checks(checks, run_at, history)
     blocking = (
         spark.read.parquet(history)
         .filter((F.col("run_at") == F.lit(run_at).cast("timestamp")) & (F.col("severity") == "blocking"))

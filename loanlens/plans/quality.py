@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from loanlens.operators import quality as q
 from loanlens.operators.staging import PANEL_KEY
 from loanlens.operators.warehouse import RISK_COLUMNS
 from loanlens.plans.book import LoanBook, risk_book
-from loanlens.session import new_run_folder
+from loanlens.session import new_run_folder, stored
 from loanlens.sources import landing, schemas
 
 
@@ -189,13 +191,13 @@ def all_checks(spark: SparkSession, root: str, book: LoanBook | None = None) ->
     staging = b.ifrs9_staging()
     curve = b.vintage_curve("quarter")
     speed = b.prepayment_speed("quarter")
-    stored = stored_schemas(spark, root)
+    landed = stored_schemas(spark, root)
     return {
         "check_not_null": q.check_not_null(raw),
         "check_unique": q.check_unique(raw),
         "check_accepted_values": q.check_accepted_values(raw),
         "check_relationship": q.check_relationship(b.raw_borrowers, b.raw_loans, b.raw_panel, b.watchlist),
-        "check_contract": q.check_contract(spark, stored),
+        "check_contract": q.check_contract(spark, landed),
         "validate_parameters": q.validate_parameters(b.scenarios, b.lgd_parameters, b.ead_parameters),
         "check_product_fields": q.check_product_fields(b.loans, b.staged_panel, PANEL_KEY),
         "check_current_state": q.check_current_state(b.dim_loan_current_state, b.payments),
@@ -220,14 +222,28 @@ def all_checks(spark: SparkSession, root: str, book: LoanBook | None = None) ->
         "gate_referential_integrity": q.gate_referential_integrity(gated_facts(b), b.dim_loan),
         "gate_row_count": q.gate_row_count(b.raw_loans),
         "volume_anomalies": q.volume_anomalies(b.raw_panel),
-        "schema_changes": q.schema_changes(q.schema_rows(spark, schemas.LANDING), q.schema_rows(spark, stored)),
+        "schema_changes": q.schema_changes(q.schema_rows(spark, schemas.LANDING), q.schema_rows(spark, landed)),
     }
 
 
+#: Checks that run as one plan.
+CHECKS_AT_ONCE = 6
+
+
+def record_checks(checks: Mapping[str, DataFrame], run_at: _dt.datetime, history: str) -> None:
+    """Run the checks, a few at a time, and append their rows to ``history`` in one write.
+
+    So the plans and broadcast tables that Spark's driver holds at once do not grow with the number of checks.
+    """
+    names = list(checks)
+    groups = [names[i : i + CHECKS_AT_ONCE] for i in range(0, len(names), CHECKS_AT_ONCE)]
+    parts = [stored(q.quality_report({name: checks[name] for name in group}, run_at), "checks") for group in groups]
+    q.append_history(reduce(DataFrame.unionByName, parts), history)
+
+
 def quality_report(spark: SparkSession, root: str, history_path: str | None = None) -> DataFrame:
-    """Run every check as one plan, append the rows to the results history, return them."""
+    """Run every check, append the rows to the results history, return them."""
     run_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    report = q.quality_report(all_checks(spark, root), run_at)
     path = history_path or f"{new_run_folder(spark, 'quality')}/quality_results"
-    q.append_history(report, path)
+    record_checks(all_checks(spark, root), run_at, path)
     return spark.read.parquet(path).filter(F.col("run_at") == F.lit(run_at).cast("timestamp"))

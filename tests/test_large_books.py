@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from book_builder import borrower, card_loan, instalment_loan, panel_row, write_book
 from pyspark.sql import Window
@@ -98,6 +100,22 @@ def test_replayed_builds_count_a_repeated_row_once(spark, book_folder):
     assert {r["build"]: r["row_count"] for r in rows.collect()} == {"2023-03": 4, "2023-04": 5}
 
 
+def test_checks_are_planned_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    planned = []
+
+    def report(checks, run_at):
+        planned.append(len(checks))
+        return one_plan(checks, run_at)
+
+    one_plan = quality.quality_report
+    monkeypatch.setattr(quality, "quality_report", report)
+    checks = {f"check_{n}": spark.range(n) for n in range(15)}
+    quality_jobs.record_checks(checks, dt.datetime(2024, 1, 1), str(tmp_path / "history"))
+    rows = spark.read.parquet(str(tmp_path / "history")).collect()
+    assert {r["check_name"]: r["violation_count"] for r in rows} == {f"check_{n}": n for n in range(15)}
+    assert len(rows) == 15 and max(planned) <= 6
+
+
 @pytest.mark.parametrize("query", [quality_jobs.check_balance_identity, quality_jobs.check_product_fields])
 def test_panel_checks_shuffle_only_the_rows_they_find(spark, tmp_path, query):
     # made up: a balance that does not add up, on a card row without utilisation, delivered twice
