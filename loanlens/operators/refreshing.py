@@ -1,10 +1,14 @@
 """Warehouse tables brought up to date with new payment rows instead of being built again.
 
-Three kinds of table need three kinds of update:
-
-* rows of single accounts and borrowers are replaced for those that the new rows touch;
-* counts and sums (roll rates, prepayment speeds) take what the touched accounts add,
-  less what they had added before;
+Most new rows carry on where an account's history ends, so the account's last payment row and
+the stored tables tell all that is needed of it.  Only borrowers with late rows have their whole
+history read again.
+
+* state events and borrower versions carry on from the known ones, or replace them where the
+  history was read again;
+* account lifecycles take the milestones of the new rows;
+* counts and sums (roll rates, prepayment speeds) take what the new rows add, less what the same
+  accounts had added before;
 * the vintage curve is built from the refreshed account lifecycles.
 """
 
@@ -13,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.functions import columns as C
 from loanlens.operators import risk, warehouse
 
 #: Columns that identify a row of each refreshed table.
@@ -65,13 +70,32 @@ def refreshed_prepayment_speed(speed: DataFrame, new_payments: DataFrame) -> Dat
     return risk.prepayment_rates(both.agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in sums]))
 
 
-def account_tables(loans: DataFrame, borrowers: DataFrame, history: DataFrame) -> dict[str, DataFrame]:
-    """State events, lifecycle and borrower versions of the given accounts and borrowers, from all their payments."""
-    return {
-        "fct_loan_state_event": warehouse.fct_loan_state_event(history),
-        "fct_loan_lifecycle": warehouse.fct_loan_lifecycle(loans, history),
-        "dim_borrower_scd2": warehouse.dim_borrower_scd2(borrowers, warehouse.borrower_monthly_delinquency(history)),
-    }
+def borrowers_to_reread(new: DataFrame, held: DataFrame, lifecycle: DataFrame) -> DataFrame:
+    """Borrowers whose ``new`` payment rows do not all come after what is known of them.
+
+    ``held`` has at least the known payment rows of the months of the new ones and of later months.
+    """
+    last = lifecycle.select("loan_id", F.col("total_months_on_book").alias("_last"), "last_report_month")
+    first = F.col("_last").isNull()
+    later = (F.col("months_on_book") > F.col("_last")) & F.col("last_report_month").isNotNull()
+    carries_on = F.col("report_month").isNotNull() & (first | F.coalesce(later, F.lit(False)))
+    late_rows = C.join_accounts(new, last, how="left").where(~carries_on).select("borrower_id")
+    starts = new.groupBy("borrower_id").agg(F.min("report_month").alias("_start"))
+    ends = held.groupBy("borrower_id").agg(F.max("report_month").alias("_end"))
+    late_months = C.join_accounts(starts, ends, "borrower_id").where("_end >= _start").select("borrower_id")
+    return late_rows.unionByName(late_months).distinct()
+
+
+def refreshed_versions(borrowers: DataFrame, known: DataFrame, payments: DataFrame) -> DataFrame:
+    """Versions of ``borrowers`` whose ``payments`` follow the ``known`` versions.
+
+    Each known version stands for the month in which it began.
+    """
+    months = warehouse.borrower_monthly_delinquency(payments).select("borrower_id", "report_month", "worst_bucket")
+    began = known.where("_valid_from IS NOT NULL OR delinquency_bucket IS NOT NULL").select(
+        "borrower_id", F.col("_valid_from").alias("report_month"), F.col("delinquency_bucket").alias("worst_bucket")
+    )
+    return warehouse.dim_borrower_scd2(borrowers, began.unionByName(months))
 
 
 def changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import compare
 import pytest
 from pyspark.sql import functions as F
 
+from loanlens.operators import refreshing, risk
 from loanlens.operators.refreshing import KEYS
 from loanlens.plans import refresh
 from loanlens.plans.book import LoanBook
@@ -59,3 +60,32 @@ def test_a_stopped_refresh_can_be_repeated(spark, data_dir, tmp_path, monkeypatc
     refresh.take_in(spark, root, warehouse, "2024-12")
     facts = refresh.standing_tables(spark, warehouse)["fct_payment"]
     assert facts.count() == facts.select(*KEYS["fct_payment"]).distinct().count() == len(delivered(spark, root, "2024-12")["fct_payment"][1])
+
+
+def test_only_borrowers_with_late_rows_are_read_again(spark):
+    columns = "borrower_id string, loan_id string, months_on_book int, report_month string"
+    new = [("goes on", "L1", 4, "2024-12-01"), ("late", "L2", 2, "2024-10-01"), ("first loan", "L3", 1, "2024-12-01"), ("two loans", "L4", 1, "2024-11-01")]
+    held = [("late", "L2", 3, "2024-11-01"), ("goes on", "L1", 3, "2024-11-01"), ("two loans", "L5", 7, "2024-11-01")]
+    lifecycle = [("L1", 3, "2024-11-01"), ("L2", 3, "2024-11-01"), ("L3", None, None), ("L4", None, None), ("L5", 7, "2024-11-01")]
+    found = refreshing.borrowers_to_reread(
+        spark.createDataFrame(new, columns),
+        spark.createDataFrame(held, columns),
+        spark.createDataFrame(lifecycle, "loan_id string, total_months_on_book int, last_report_month string"),
+    )
+    assert sorted(r[0] for r in found.collect()) == ["late", "two loans"]
+
+
+def test_roll_rates_pass_over_the_payments_once(spark):
+    payments = spark.range(3).selectExpr(
+        "'L1' AS loan_id",
+        "'auto_loan' AS product_type",
+        "'prime' AS score_band",
+        "int(id) AS months_on_book",
+        "add_months(DATE'2024-01-01', int(id)) AS report_month",
+        "'active' AS loan_status",
+        "'current' AS delinquency_bucket",
+        "100.00 AS beginning_balance_amount",
+    )
+    observed = risk.roll_rate_observations(payments)
+    assert observed._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+    assert [r["transition_loan_count"] for r in observed.collect()] == [1, 1]
